@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.operators import cleaning, features, rfm
+from martlens.operators import baskets as basket_ops
+from martlens.operators import cleaning, features, lookup, reports, rfm, topk
 from martlens.sources.tables import RetailTables
 
 
@@ -113,3 +114,165 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = rfm_metrics(spark, data_dir)
     return rfm.rfm_segment_summary(metrics, rfm.rfm_segments(rfm.rfm_scores(metrics)))
+
+
+# Reports -------------------------------------------------------------------
+
+def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.sales_overview(t.customers, t.products, cleaning.valid_lines(t.transactions))
+
+
+def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_sales(_lines(spark, data_dir))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_sales(_lines(spark, data_dir))
+
+
+def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_sales(_lines(spark, data_dir))
+
+
+def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_demographics(_customers_clean(spark, data_dir))
+
+
+def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.registration_trend(_customers_clean(spark, data_dir))
+
+
+def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    ages = reports.equal_width_histogram(_customers_clean(spark, data_dir), "age", "age", 20)
+    totals = reports.equal_width_histogram(rfm_scores(spark, data_dir), "RFM_Total", "rfm_total", 15)
+    cats = reports.equal_width_histogram(
+        reports.categories_per_buyer(_lines(spark, data_dir)), "categories", "categories_per_buyer", 20
+    )
+    return ages.unionByName(totals).unionByName(cats)
+
+
+def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_diversity(_lines(spark, data_dir))
+
+
+def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_kpis(_lines(spark, data_dir))
+
+
+def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_kpis(_customers_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_kpis(_products_clean(spark, data_dir), _lines(spark, data_dir), category_performance(spark, data_dir))
+
+
+def operational_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.operational_kpis(_lines(spark, data_dir))
+
+
+def loyalty_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.loyalty_kpis(_lines(spark, data_dir))
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.dashboard_totals(t.customers, t.products, cleaning.valid_lines(t.transactions))
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.executive_kpis(
+        revenue_kpis(spark, data_dir),
+        customer_kpis(spark, data_dir),
+        product_kpis(spark, data_dir),
+        operational_kpis(spark, data_dir),
+        loyalty_kpis(spark, data_dir),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.dataset_manifest(t.customers, t.products, t.transactions)
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_revenue_quantiles(_lines(spark, data_dir))
+
+
+def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_product_reach(_lines(spark, data_dir))
+
+
+# Top-k and history -----------------------------------------------------------
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_categories(_lines(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_customers(_lines(spark, data_dir))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.top_products(product_performance(spark, data_dir))
+
+
+def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.popular_products(_products_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.trending_products(_products_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def dashboard_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.dashboard_top_categories(_lines(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topk.customer_history(_lines(spark, data_dir))
+
+
+# Lookups -------------------------------------------------------------------
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return lookup.customer_profiles(cleaning.clean_customers(t.customers), t.transactions)
+
+
+def product_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return lookup.product_details(cleaning.clean_products(t.products), t.transactions)
+
+
+def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.search_products(
+        _products_clean(spark, data_dir),
+        pattern="pro|max",
+        category="electronics",
+        price_min=1_000_000,
+        price_max=20_000_000,
+    )
+
+
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup.distinct_categories(_products_clean(spark, data_dir))
+
+
+# Baskets -------------------------------------------------------------------
+
+def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.baskets(_lines(spark, data_dir))
+
+
+def top_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.top_product_pairs(_products_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.user_item_matrix(_lines(spark, data_dir))
+
+
+def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.matrix_sparsity(user_item_matrix(spark, data_dir))
