@@ -90,15 +90,11 @@ def dashboard_top_categories(
     return top_k(per, [F.desc("units"), F.asc("category")], k).select("rank", "category", "units", "revenue")
 
 
-HISTORY_ORDER = [
-    F.col("timestamp").desc_nulls_last(),
-    F.col("transaction_id").asc_nulls_last(),
-    F.col("product_id").asc_nulls_last(),
-    F.col("category").asc_nulls_last(),
-    F.col("quantity").asc_nulls_last(),
-    F.col("price").asc_nulls_last(),
-    F.col("ingested_at").asc_nulls_last(),
-]
+def history_order() -> list:
+    """Newest first (null timestamps last), then the stored columns."""
+    return [F.col("timestamp").desc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in ("transaction_id", "product_id", "category", "quantity", "price", "ingested_at")
+    ]
 
 
 def customer_history(lines: DataFrame, limit: int = 50) -> DataFrame:
@@ -107,7 +103,7 @@ def customer_history(lines: DataFrame, limit: int = 50) -> DataFrame:
     The ranking filter becomes a partial WindowGroupLimit before the shuffle,
     so a customer with a large share of all lines sends at most ``limit``
     rows per map partition."""
-    ranked = top_k_per_group(lines, ["customer_id"], HISTORY_ORDER, limit)
+    ranked = top_k_per_group(lines, ["customer_id"], history_order(), limit)
     return ranked.select(
         "customer_id", "rank", "transaction_id", "product_id", "category", "quantity", "price", "timestamp", "ingested_at"
     )

@@ -8,10 +8,17 @@ compose live in ``martlens.operators``.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlens.functions.ranking import ensure_checkpoint_dir
 
 from martlens.operators import baskets as basket_ops
-from martlens.operators import cleaning, features, lookup, reports, rfm, topk
+from martlens.operators import cleaning, features, lookup, ml, recommend, reports, rfm, similarity, topk
+from martlens.plans import model_training
 from martlens.sources.tables import RetailTables
 
 
@@ -276,3 +283,139 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.matrix_sparsity(user_item_matrix(spark, data_dir))
+
+
+# Neighbours and recommendations ------------------------------------------------
+
+def similar_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_by_price_band(_products_clean(spark, data_dir), 0.5, 2.0, 5)
+
+
+def similar_in_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_by_price_band(_products_clean(spark, data_dir), 0.8, 1.2, 10)
+
+
+def similar_by_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_by_cosine(content_features(spark, data_dir))
+
+
+def similar_by_cosine_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_by_cosine_approx(content_features(spark, data_dir))
+
+
+def recommend_favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_favorite_category(_products_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_cold_start(_customers_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def light_app_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.light_app_recommendations(
+        _customers_clean(spark, data_dir), _products_clean(spark, data_dir), _lines(spark, data_dir)
+    )
+
+
+def recommend_category_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_category_sample(_products_clean(spark, data_dir), customer_history(spark, data_dir))
+
+
+# Models --------------------------------------------------------------------
+
+def interaction_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.interaction_ratings(_lines(spark, data_dir))
+
+
+def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.index_ids(interaction_ratings(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.train_test_split(interaction_ratings(spark, data_dir)).select("customer_id", "product_id", "split")
+
+
+@dataclass
+class RecommenderFit:
+    model: object
+    ids: DataFrame
+    split: DataFrame
+
+
+def fit_recommender(spark: SparkSession, data_dir: str) -> RecommenderFit:
+    """Ratings, id indexes, the seeded split and ALS fitted on the train rows."""
+    ratings = interaction_ratings(spark, data_dir)
+    ids = ml.index_ids(ratings)
+    split = ml.with_indexes(ml.train_test_split(ratings), ids)
+    model = ml.als_train(split.where(F.col("split") == "train"))
+    return RecommenderFit(model, ids, split)
+
+
+def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = fit_recommender(spark, data_dir)
+    test = fit.model.transform(fit.split.where(F.col("split") == "test"))
+    metrics = ml.rmse(test)
+    train_rows = fit.split.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("train_rows"))
+    return train_rows.crossJoin(metrics).select(
+        F.lit(fit.model.rank).alias("rank"),
+        F.lit(20).alias("max_iter"),
+        F.lit(0.1).alias("reg_param"),
+        "train_rows",
+        F.col("scored_rows").alias("test_rows_scored"),
+        F.col("rmse").alias("test_rmse"),
+    )
+
+
+def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = fit_recommender(spark, data_dir)
+    return ml.als_recommend(fit.model, fit.ids, 10)
+
+
+def _segment_inputs(spark, data_dir) -> DataFrame:
+    return ml.segment_inputs(customer_features(spark, data_dir), _customers_clean(spark, data_dir))
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _segment_inputs(spark, data_dir)
+    return ml.kmeans_segments(ml.kmeans_fit(inputs), inputs)
+
+
+def purchase_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.purchase_training_set(_customers_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = ml.customer_split(purchase_training_set(spark, data_dir))
+    model = ml.purchase_forest_fit(rows.where(F.col("split") == "train"))
+    return ml.purchase_predictions(model, rows.where(F.col("split") == "test"))
+
+
+def eval_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.rmse(ml.mean_rating_baseline(ml.train_test_split(interaction_ratings(spark, data_dir))))
+
+
+def eval_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = customer_features(spark, data_dir)
+    segs = features.customer_rule_segments(feats).select("customer_id", "customer_segment")
+    points = (
+        ml.segment_inputs(feats.where(F.col("total_transactions") > 0), _customers_clean(spark, data_dir))
+        .join(segs, "customer_id")
+    )
+    return ml.silhouette(points, ml.SEGMENT_FEATURES, "customer_segment")
+
+
+def eval_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.accuracy(ml.recent_buyer_baseline(purchase_training_set(spark, data_dir)))
+
+
+def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/martlens-models-{uuid.uuid4().hex}"
+    return model_training.save_models_under(spark, data_dir, base)
+
+
+def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = fit_recommender(spark, data_dir)
+    cf = ml.als_recommend(fit.model, fit.ids, 20)
+    sims = similarity.similar_by_cosine(content_features(spark, data_dir))
+    history = _lines(spark, data_dir).select("customer_id", "product_id")
+    return recommend.recommend_hybrid(cf, sims, history)
