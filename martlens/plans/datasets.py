@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from martlens.functions.ranking import ensure_checkpoint_dir
 
 from martlens.operators import baskets as basket_ops
-from martlens.operators import cleaning, features, lookup, ml, recommend, reports, rfm, similarity, topk
+from martlens.operators import cleaning, features, lookup, ml, profile, recommend, reports, rfm, similarity, topk
 from martlens.plans import model_training
-from martlens.sources.tables import RetailTables
+from martlens.sources import uploads
+from martlens.streaming import jobs as stream_jobs
+from martlens.sources.tables import RetailTables, read_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> RetailTables:
@@ -419,3 +421,75 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     sims = similarity.similar_by_cosine(content_features(spark, data_dir))
     history = _lines(spark, data_dir).select("customer_id", "product_id")
     return recommend.recommend_hybrid(cf, sims, history)
+
+
+# Uploads and profiles --------------------------------------------------------
+
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "uploaded_files")
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.file_inventory(_uploads(spark, data_dir))
+
+
+def file_inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.file_inventory_summary(file_inventory(spark, data_dir))
+
+
+def scan_mixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.scan_mixed_csv(_uploads(spark, data_dir))
+
+
+def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.scan_text(_uploads(spark, data_dir))
+
+
+def scan_json_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.scan_json_document(_uploads(spark, data_dir))
+
+
+def profile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = _uploads(spark, data_dir)
+    return profile.profile_normalize(uploads.scan_mixed_csv(files).unionByName(uploads.scan_text(files)))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_columns(_tables(spark, data_dir).products)
+
+
+def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_describe(_tables(spark, data_dir).products)
+
+
+def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_preview(_tables(spark, data_dir).products, "product_id")
+
+
+def profile_financial(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_financial(_tables(spark, data_dir).transactions)
+
+
+def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_text(_tables(spark, data_dir).customers)
+
+
+# Streams -------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/martlens-{name}-{uuid.uuid4().hex}"
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _stream_folders(spark, "dashboard")
+    q = stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, data_dir), sink, checkpoint)
+    q.awaitTermination()
+    return stream_jobs.dashboard_from_sink(spark, sink)
+
+
+def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = _stream_folders(spark, "trending")
+    q = stream_jobs.start_trending_stream(stream_jobs.transaction_stream(spark, data_dir), sink, checkpoint)
+    q.awaitTermination()
+    return stream_jobs.trending_from_sink(spark, sink, _products_clean(spark, data_dir))
