@@ -345,3 +345,32 @@ SELECT perf.category, sum(revenue) AS revenue, sum(quantity) AS quantity, sum(or
        sum(buyers) AS buyers_summed, any_value(d.bd) AS buyers_distinct, count(*) AS products_sold,
        avg(price) AS avg_list_price, sum(revenue) / count(*) AS revenue_per_product
 FROM perf LEFT JOIN d ON perf.category IS NOT DISTINCT FROM d.category GROUP BY perf.category"""
+
+
+def customer_360(
+    customers_clean: DataFrame,
+    features_df: DataFrame,
+    rule_segments: DataFrame,
+    rfm_segments_df: DataFrame,
+    value_bands: DataFrame,
+) -> DataFrame:
+    """One wide row per cleaned customer for CRM export: age group,
+    purchase features, rule segment, RFM segment and spend band (the last
+    two null for customers without valid lines)."""
+    return (
+        customers_clean.select("customer_id", "age_group")
+        .join(features_df.select("customer_id", "total_transactions", "total_spent", "recency_days"), "customer_id", "left")
+        .join(rule_segments, "customer_id", "left")
+        .join(rfm_segments_df, "customer_id", "left")
+        .join(value_bands, "customer_id", "left")
+        .select(
+            "customer_id",
+            "age_group",
+            "total_transactions",
+            "total_spent",
+            "recency_days",
+            "customer_segment",
+            "rfm_segment",
+            "value_segment",
+        )
+    )

@@ -18,6 +18,7 @@ from martlens.functions.ranking import ensure_checkpoint_dir
 
 from martlens.operators import baskets as basket_ops
 from martlens.operators import cleaning, features, lookup, ml, profile, recommend, reports, rfm, similarity, topk
+from martlens.plans import jobs as batch_jobs
 from martlens.plans import model_training
 from martlens.sources import uploads
 from martlens.streaming import jobs as stream_jobs
@@ -493,3 +494,54 @@ def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     q = stream_jobs.start_trending_stream(stream_jobs.transaction_stream(spark, data_dir), sink, checkpoint)
     q.awaitTermination()
     return stream_jobs.trending_from_sink(spark, sink, _products_clean(spark, data_dir))
+
+
+# Jobs ----------------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/martlens-{name}-{uuid.uuid4().hex}"
+
+
+def etl_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.etl_batch_job(spark, _tables(spark, data_dir), _run_folder(spark, "etl"))
+
+
+def analytics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.analytics_report_job(spark, _tables(spark, data_dir), _run_folder(spark, "report"))
+
+
+def publish_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.publish_lookup_tables(spark, _tables(spark, data_dir), _run_folder(spark, "lookup"))
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.round_trip_job(spark, _tables(spark, data_dir), _run_folder(spark, "csv"), "CSV")
+
+
+def json_lines_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.round_trip_job(spark, _tables(spark, data_dir), _run_folder(spark, "json"), "json")
+
+
+def parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.round_trip_job(spark, _tables(spark, data_dir), _run_folder(spark, "parquet"), "Parquet")
+
+
+def upload_profiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.upload_profiling_job(spark, _uploads(spark, data_dir), _run_folder(spark, "uploads"))
+
+
+def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_training.model_training_job(spark, data_dir, _run_folder(spark, "models"))
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers = _customers_clean(spark, data_dir)
+    lines = _lines(spark, data_dir)
+    feats = features.customer_features(customers, lines)
+    segs = features.customer_rule_segments(feats).select("customer_id", "customer_segment")
+    metrics = rfm.rfm_metrics(lines)
+    rfm_seg = rfm.rfm_segments(rfm.rfm_scores(metrics)).select("customer_id", F.col("segment").alias("rfm_segment"))
+    value = features.customer_behavior(lines).select(
+        "customer_id", features.value_band(F.col("total_spent")).alias("value_segment")
+    )
+    return features.customer_360(customers, feats, segs, rfm_seg, value)
