@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from martlens.functions.ranking import running_total, top_k_per_group
+from martlens.functions.ranking import grouped_exact_percentiles, top_k_per_group
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 FLOATING_TYPES = (FloatType, DoubleType)
@@ -86,44 +86,6 @@ def _long_form(df: DataFrame, columns: list[str], as_double: bool) -> DataFrame:
     return df.select(F.inline(cells)).where(F.col("value").isNotNull())
 
 
-def grouped_exact_percentiles(cells: DataFrame, probs: list[float]) -> DataFrame:
-    """(column_name, edges) with exact linearly interpolated percentiles of
-    ``value`` per ``column_name``; see ``exact_percentiles``."""
-    spark = cells.sparkSession
-    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-    cum = running_total(counts, [F.col("column_name").asc(), F.col("value").asc()], "w", "_upto")
-    groups = cum.groupBy("column_name").agg(
-        F.min(F.col("_upto") - F.col("w")).alias("_start"), F.sum("w").alias("_n")
-    )
-    p = spark.createDataFrame([(i, float(x)) for i, x in enumerate(probs)], "i int, p double")
-    targets = (
-        groups.crossJoin(F.broadcast(p))
-        .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
-        .withColumn("_lo", F.col("_start") + F.floor("_pos").cast("bigint"))
-        .withColumn("_hi", F.col("_start") + F.ceil("_pos").cast("bigint"))
-        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-    )
-    c = cum.alias("c")
-
-    def pick(idx: str, out: str) -> DataFrame:
-        t = targets.alias("t")
-        return c.join(
-            t,
-            (F.col("c.column_name") == F.col("t.column_name"))
-            & (F.col("c._upto") - F.col("c.w") <= F.col(f"t.{idx}"))
-            & (F.col(f"t.{idx}") < F.col("c._upto")),
-        ).select(F.col("t.column_name").alias("column_name"), F.col("t.i").alias("i"), F.col("t._frac").alias("_frac"), F.col("c.value").alias(out))
-
-    lo = pick("_lo", "_vlo")
-    hi = pick("_hi", "_vhi").drop("_frac")
-    edges = lo.join(hi, ["column_name", "i"]).select(
-        "column_name", "i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("edge")
-    )
-    return edges.groupBy("column_name").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("i", "edge"))), lambda s: s["edge"]).alias("edges")
-    )
-
-
 def profile_describe(df: DataFrame) -> DataFrame:
     """Numeric columns: count, mean, sample std, min, exact quartiles, max.
     Other columns (compared as text): count, distinct values, most frequent

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.columns import first_match
-from martlens.functions.ranking import approx_percentiles, exact_percentiles, global_row_number
+from martlens.functions.ranking import approx_percentiles, global_row_number, grouped_exact_percentiles
 from martlens.operators.sql_fragments import VALID_LINES
 
 QUINTILE_EDGES = (0.2, 0.4, 0.6, 0.8)
@@ -45,15 +45,30 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
     (coinciding edges never fail), F comes from the rank by (Frequency,
     customer_id).  ``approximate`` swaps exact edges for ``percentile_approx``
     on buyer tables too large for an exact pass."""
-    pct = approx_percentiles if approximate else exact_percentiles
-    extra = {"accuracy": accuracy} if approximate else {}
-    r_edges = pct(metrics, "Recency", QUINTILE_EDGES, **extra).select(F.col("edges").alias("_r_edges"))
-    m_edges = pct(metrics, "Monetary", QUINTILE_EDGES, **extra).select(F.col("edges").alias("_m_edges"))
+    metrics = metrics.persist()
+    if approximate:
+        r_edges = approx_percentiles(metrics, "Recency", QUINTILE_EDGES, accuracy).select(F.col("edges").alias("_r_edges"))
+        m_edges = approx_percentiles(metrics, "Monetary", QUINTILE_EDGES, accuracy).select(F.col("edges").alias("_m_edges"))
+        edges = r_edges.crossJoin(m_edges)
+    else:
+        cells = metrics.select(
+            F.inline(
+                F.array(
+                    F.struct(F.lit("R").alias("column_name"), F.col("Recency").cast("double").alias("value")),
+                    F.struct(F.lit("M").alias("column_name"), F.col("Monetary").cast("double").alias("value")),
+                )
+            )
+        ).where(F.col("value").isNotNull())
+        both = grouped_exact_percentiles(cells, list(QUINTILE_EDGES))
+        edges = both.agg(
+            F.max(F.when(F.col("column_name") == "R", F.col("edges"))).alias("_r_edges"),
+            F.max(F.when(F.col("column_name") == "M", F.col("edges"))).alias("_m_edges"),
+        )
     n = metrics.agg(F.count(F.lit(1)).alias("_n"))
     ranked = global_row_number(
         metrics, [F.col("Frequency").asc(), F.col("customer_id").asc()], out_col="_r"
     )
-    one_row = r_edges.crossJoin(m_edges).crossJoin(n)
+    one_row = edges.crossJoin(n)
     scored = ranked.crossJoin(F.broadcast(one_row))
     recency = F.col("Recency")
     r_score = F.when(recency.isNull(), F.lit(None)).otherwise(
