@@ -9,6 +9,8 @@ all rows ships at most ``k`` rows per map partition.
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,14 +61,17 @@ def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, rank_col: str =
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at the session's ``spark.checkpoint.dir``.
 
-    The folder must be shared storage on a cluster; it is read from the
-    session configuration and never invented here.
+    The folder must be shared storage on a cluster, so there it has to be
+    configured.  In local mode, where all tasks share the machine, a new
+    temporary folder serves when none is.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="martlens-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
