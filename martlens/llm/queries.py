@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import decontaminate
+from martlens.llm import decontaminate, line_dedup
 from martlens.sources.tables import read_table
 
 
@@ -20,3 +20,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that many others hold."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.without_repeated_lines(documents, counts=True)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

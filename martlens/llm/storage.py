@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # In a text of ASCII characters alone the faster lower() does the same.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    )
 
 
 def text_key(text: Column) -> Column:
     """With the id, tells rows apart when an id is null or repeated."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` loops over it."""
+    return F.transform(F.array(value), use)[0]
+
+
+#: Blank, tab, LF, VT, FF and CR.
+SPACES = " \t\n\x0b\x0c\r"
