@@ -36,7 +36,8 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documen
     hashes = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
     places = saved(key.select("doc_id", "text_key", "position", *hashes), "lines")
     common = places.groupBy("h1", "h2").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("owner"))
-    common = common.where(F.col("n") >= min_documents).drop("n")
+    # As a table of its own the join can split a line that many documents hold.
+    common = saved(common.where(F.col("n") >= min_documents).drop("n"), "common-lines")
     dropped = places.join(common, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("owner")))
     return dropped.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("drops"))
 
