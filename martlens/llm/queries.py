@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import decontaminate, line_dedup
+from martlens.llm import decontaminate, line_dedup, quality_rules
 from martlens.sources.tables import read_table
 
 
@@ -27,3 +27,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = line_dedup.without_repeated_lines(documents, counts=True)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document's oddities, and whether the rules keep it."""
+    found = quality_rules.judged(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
+    )
