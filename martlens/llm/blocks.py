@@ -55,7 +55,7 @@ class Words(NamedTuple):
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 22) -> Iterator[Texts]:
     """Cut batches into blocks of at most ``limit`` bytes of text, or one text.
 
-    Null texts count as empty.
+    A block has at most 50,000 rows.  Null texts count as empty.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -67,6 +67,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
         i = 0
         while i < len(texts):
             j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + limit, "right")) - 1)
+            j = min(j, i + 50_000)
             yield Texts(batch.slice(i, j - i), data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
             i = j
 

@@ -28,7 +28,8 @@ RULES = {
     "other_than_letters": ("1 - try_divide(n_letters, word_chars)", 0.10, 0.30),
     "repeated_windows": ("try_divide(n_repeat_words, n_words)", None, 0.30),
     "repeated_words": ("1 - try_divide(n_distinct, least(n_words, 400))", 0.50, 0.75),
-    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", None, 0.30),
+    # Among a handful of lines one repetition is no fault.
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines + 5)", None, 0.30),
     "capitals": ("try_divide(n_capitals, n_letters)", None, 0.40),
     "exclamations": ("try_divide(n_exclamations, n_words)", None, 0.25),
     "word_length": ("abs(try_divide(word_chars, n_words) - 5.5)", None, 5.5),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import decontaminate, line_dedup, quality_rules
+from martlens.llm import decontaminate, line_dedup, near_dedup, quality_rules
 from martlens.sources.tables import read_table
 
 
@@ -35,3 +35,9 @@ def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it stands for it."""
+    found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
