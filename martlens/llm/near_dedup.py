@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.workers import ship_package
-from martlens.llm.blocks import Texts, mixed, non_space_bytes, shingles, text_blocks, words
+from martlens.llm.blocks import mixed, non_space_bytes, shingles, text_blocks, words
 from martlens.llm.storage import saved, text_key
 
 PERCENT = 85
@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 #: A pair at the threshold shares a node of depth d with probability 0.85 ^ d in each tree.
 TREES, LEVELS = 10, 6
 HASHES = 64
-NODE = 200
+NODE = 1000
 
 SKETCH_SCHEMA = "doc_id long, text_key long, n_shingles long, f1 long, f2 long, signature array<int>"
 
@@ -114,51 +114,39 @@ def _nodes(sets: DataFrame, trees: int, levels: int, limit: int) -> tuple[DataFr
     raise ValueError("levels must be at least 1")
 
 
-def _compared(groups: DataFrame, least: int, best: bool) -> DataFrame:
-    """Pairs of a group's members in different components that agree on ``least`` minwise tokens.
+def _closest(small: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """Each member's closest partner in its node, if they agree on ``least`` minwise tokens."""
+    ship_package(small.sparkSession)
 
-    With ``best`` only the closest partner of each member.
-    """
-    ship_package(groups.sparkSession)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column, out = batch.column("members"), []
+            column, out = batch.column("members"), [np.zeros((0, 2), np.int64)]
             member = column.flatten()
-            vertex, component, left, right = (member.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-            signature = member.field(4).flatten().to_numpy().reshape(-1, HASHES)
+            vertex, signature = member.field(0).to_numpy(), member.field(1).flatten().to_numpy().reshape(-1, HASHES)
             ends = np.cumsum(column.value_lengths().to_numpy())
             for i, j in zip(np.r_[0, ends], ends):
-                rows, others = np.flatnonzero(left[i:j]) + i, np.flatnonzero(right[i:j]) + i
-                step = max(1, 100_000 // max(1, len(others)))
-                for at in range(0, len(rows), step):
-                    part = rows[at : at + step]
-                    same = (signature[part][:, None] == signature[others][None]).sum(axis=2)
-                    same[component[part][:, None] == component[others][None]] = 0
-                    if best and len(others):
-                        x, y = np.arange(len(part)), same.argmax(axis=1)
-                        near = same[x, y] >= least
-                        x, y = x[near], y[near]
-                    else:
-                        x, y = np.nonzero(same >= least)
-                    out.append(np.sort(np.stack([vertex[part[x]], vertex[others[y]]], axis=1), axis=1))
-            pairs = np.unique(np.concatenate(out), axis=0) if out else np.zeros((0, 2), np.int64)
+                step = max(1, 100_000 // (j - i))
+                for at in range(i, j, step):
+                    part = np.arange(at, min(j, at + step))
+                    same = (signature[part][:, None] == signature[i:j][None]).sum(axis=2)
+                    same[part - at, part - i] = 0
+                    partner = same.argmax(axis=1)
+                    near = same[part - at, partner] >= least
+                    out.append(np.sort(np.stack([vertex[part], vertex[i + partner]], axis=1)[near], axis=1))
+            pairs = np.unique(np.concatenate(out), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return groups.mapInArrow(compare, "a long, b long").distinct()
-
-
-def _gathered(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row for each group, with its members' signatures."""
-    member = F.struct("vertex", "component", "left", "right", "signature")
-    return members.join(sets.select("vertex", "signature"), "vertex").groupBy("group").agg(F.collect_list(member).alias("members"))
+    members = small.join(sets.select("vertex", "signature"), "vertex")
+    groups = members.groupBy("node").agg(F.collect_list(F.struct("vertex", "signature")).alias("members"))
+    return groups.mapInArrow(closest, "a long, b long").distinct()
 
 
 def _mixed_groups(small: DataFrame, large: DataFrame, known: DataFrame, limit: int) -> DataFrame:
     """Members to compare in nodes that hold more than one component.
 
     In a large node the members outside its largest component meet all
-    members, in blocks of about ``limit`` of each.
+    members, in blocks of about ``limit`` of each.  A block compares those it
+    has as ``left`` with those it has as ``right``.
     """
 
     def labelled(members: DataFrame) -> DataFrame:
@@ -170,10 +158,12 @@ def _mixed_groups(small: DataFrame, large: DataFrame, known: DataFrame, limit: i
     both = F.lit(True)
     groups = few.join(mixed_nodes, "node").select(F.xxhash64("node").alias("group"), "vertex", "component", both.alias("left"), both.alias("right"))
     many = labelled(large)
-    parts = many.groupBy("node", "size", "component").count()
-    main = parts.groupBy("node", "size").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("n"))
+    parts = many.groupBy("node", "component").count()
+    main = parts.groupBy("node").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("n"), F.sum("count").alias("size")
+    )
     main = main.where("n < size").select("node", "main", F.ceil((F.col("size") - F.col("n")) / limit).alias("lefts"), F.ceil(F.col("size") / limit).alias("rights"))
-    many = many.join(main, "node")
+    many = many.drop("size").join(main, "node")
     place = lambda n: F.pmod(F.xxhash64("vertex"), F.col(n))
     spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     outside = many.where("component != main").select("*", place("lefts").alias("x"), spread("rights").alias("y"), F.lit(True).alias("left"), F.lit(False).alias("right"))
@@ -182,34 +172,73 @@ def _mixed_groups(small: DataFrame, large: DataFrame, known: DataFrame, limit: i
     return groups.unionByName(blocks)
 
 
+def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, sorted."""
+    is_word, out = non_space_bytes(), []
+    for block in text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), limit=1 << 20):
+        hashes, docs = shingles(words(block, is_word), n)
+        out += np.split(hashes, np.searchsorted(docs, np.arange(1, len(block.bounds) - 1)))
+    return [np.unique(x) for x in out]
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
     """The pairs whose full sets are as similar as asked."""
-    ship_package(pairs.sparkSession)
-    is_word = non_space_bytes()
-
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        out = []
-        for block in text_blocks(iter([batch]), limit=1 << 20):
-            hashes, docs = shingles(words(block, is_word), n)
-            out += np.split(hashes, np.searchsorted(docs, np.arange(1, len(block.bounds) - 1)))
-        return [np.unique(x) for x in out]
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, whole.num_rows, 500):
                 batch = whole.slice(i, 500)
                 keep = []
-                for x, y in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
+                for x, y in zip(_sets(batch.column("text_a"), n), _sets(batch.column("text_b"), n)):
                     both = np.sort(np.concatenate([x, y]))
                     shared = int(np.count_nonzero(both[1:] == both[:-1]))
                     keep.append(100 * shared >= percent * (len(both) - shared))
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     a, b = (texts.select(F.col("vertex").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _joined(groups: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
+    """Links between different components of a group, found by comparing full sets.
+
+    Components joined by a link count as one from then on, so a group gives
+    fewer links than it has components.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, out = batch.column("members"), []
+            member = column.flatten()
+            vertex, component, left, right = (member.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+            ends = np.cumsum(column.value_lengths().to_numpy())
+            for i, j in zip(np.r_[0, ends], ends):
+                sets = _sets(member.field(4).slice(i, j - i), n)
+                sizes = np.array([len(x) for x in sets])
+                starts = np.cumsum(sizes) - sizes
+                names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                marked, label = np.zeros(len(names), np.int32), component[i:j].copy()
+                rows = left[i:j]
+                if rows.all():  # then links with the largest component are found from their other end
+                    kinds, counts = np.unique(label, return_counts=True)
+                    rows = label != kinds[counts.argmax()]
+                for x in np.flatnonzero(rows):
+                    own = codes[starts[x] : starts[x] + sizes[x]]
+                    marked[own] = 1
+                    shared = np.add.reduceat(marked[codes], starts)
+                    marked[own] = 0
+                    alike = 100 * shared >= percent * (sizes + sizes[x] - shared)
+                    while len(found := np.flatnonzero(alike & right[i:j] & (label != label[x]))):
+                        out.append((vertex[i + x], vertex[i + found[0]]))
+                        label[label == label[found[0]]] = label[x]
+            a, b = zip(*out) if out else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    member = F.struct("vertex", "component", "left", "right", "text")
+    gathered = groups.join(texts, "vertex").groupBy("group").agg(F.collect_list(member).alias("members"))
+    return gathered.mapInArrow(join, "a long, b long")
+
+
 def near_duplicates(
     documents: DataFrame,
     percent: int = PERCENT,
@@ -238,24 +267,19 @@ def near_duplicates(
 
     # First each set's closest partner in each small node, and one partner for all in a large one.
     least = math.floor(HASHES * (percent / 100 - 3 * math.sqrt(percent / 100 * (1 - percent / 100) / HASHES)))
-    both = F.lit(True)
-    alone = small.select(F.col("node").alias("group"), "vertex", F.col("vertex").alias("component"), both.alias("left"), both.alias("right"))
-    pairs = _compared(_gathered(alone, sets), least, best=True)
+    pairs = _closest(small, sets, least)
     crowd = large.where("vertex != first").select(F.col("first").alias("a"), F.col("vertex").alias("b"))
-    tested = saved(pairs.unionByName(crowd).distinct(), "pairs")
-    suspects = tested.select(F.col("a").alias("vertex")).unionByName(tested.select(F.col("b").alias("vertex"))).distinct()
+    pairs = saved(pairs.unionByName(crowd).distinct(), "pairs")
+    suspects = pairs.select(F.col("a").alias("vertex")).unionByName(pairs.select(F.col("b").alias("vertex"))).distinct()
     wanted = saved(sets.join(suspects, "vertex").select("vertex", F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")), "suspects")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (text_key(F.col("text")) == F.col("key"))
     texts = saved(documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), same).select("vertex", "text").dropDuplicates(["vertex"]), "texts")
-    links = saved(_confirmed(tested, texts, percent, shingle_words), "links")
-
-    # Then, between sets not yet connected: the closest partners again, and at last all.
-    for best in (True, False):
-        known = saved(components(links), "components")
-        groups = _gathered(_mixed_groups(small, large, known, node), sets)
-        pairs = saved(_compared(groups, least, best).join(tested, ["a", "b"], "left_anti"), "pairs")
-        links = links.unionByName(saved(_confirmed(pairs, texts, percent, shingle_words), "links"))
-        tested = tested.unionByName(pairs)
+    links = saved(_confirmed(pairs, texts, percent, shingle_words), "links")
+
+    # Then, where a node still holds several components, all sets that had a close partner.
+    known = saved(components(links), "components")
+    groups = _mixed_groups(*(x.join(texts.select("vertex"), "vertex", "left_semi") for x in (small, large)), known, node)
+    links = links.unionByName(saved(_joined(groups, texts, percent, shingle_words), "links"))
     known = components(links)
 
     labelled = sets.join(known, "vertex", "left").select(*keys, "smallest", F.coalesce("component", "vertex").alias("group"))
