@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import decontaminate, line_dedup, near_dedup, quality_rules
+from martlens.llm import decontaminate, line_dedup, near_dedup, packing, quality_rules, url_filter, warc
+from martlens.llm.storage import saved, shared_path
 from martlens.sources.tables import read_table
 
 
@@ -41,3 +44,37 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it stands for it."""
     found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+#: Sections of the crawled sites that are wanted or not; other URLs are judged by their likeness to these.
+URL_RULES = [
+    url_filter.Rule("org/", "allow"),
+    url_filter.Rule("example.org/es/", "block"),
+    url_filter.Rule("example.org/en/1", "block"),
+    url_filter.Rule("com/fr/", "allow"),
+    url_filter.Rule("com/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or by the classifier."""
+    return url_filter.judged(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packed(read_table(spark, data_dir, "documents"), tokenizer)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of all pages hold, written and read back."""
+    path = shared_path(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    page = warc.captures(warc.read_archives(spark, path)).select(
+        F.col("metadata")["page_id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest", "record_type"
+    )
+    page = saved(page, "captures")
+    stored = page.where("record_type = 'response'").groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"))
+    revisits = page.where("record_type = 'revisit'").join(stored, "payload_digest", "left").select(*page.columns, "refers_to")
+    return page.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
