@@ -31,8 +31,8 @@ def alphanumeric_bytes() -> np.ndarray:
     return table
 
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 class Texts(NamedTuple):
@@ -95,7 +95,7 @@ def _powers(n: int) -> list[np.ndarray]:
 
 def words(block: Texts, is_word: np.ndarray) -> Words:
     """Find the words of a block, A-Z lower-cased, and hash each to 64 bits."""
-    data, bounds = _LOWER[block.data], block.bounds
+    data, bounds = LOWER[block.data], block.bounds
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = is_word[data]
     cuts = np.zeros(len(data) + 1, bool)

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import decontaminate, line_dedup, near_dedup, packing, quality_rules, url_filter, warc
+from martlens.llm import (
+    decontaminate,
+    line_dedup,
+    line_quality,
+    near_dedup,
+    packing,
+    quality_rules,
+    secrets,
+    url_filter,
+    warc,
+)
 from martlens.llm.storage import saved, shared_path
 from martlens.sources.tables import read_table
 
@@ -78,3 +88,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = page.where("record_type = 'response'").groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"))
     revisits = page.where("record_type = 'revisit'").join(stored, "payload_digest", "left").select(*page.columns, "refers_to")
     return page.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds what looks like a credential."""
+    found = secrets.secrets(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s.kind.isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's lines are, by a model that has not seen a third of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    model = line_quality.train(documents.where(~held_out).join(labels, "doc_id"))
+    return line_quality.scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
