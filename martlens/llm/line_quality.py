@@ -107,19 +107,21 @@ def marginals(odds: np.ndarray, agreement: float, first: np.ndarray) -> tuple[np
     return both[:, 1] / both.sum(axis=1), joint
 
 
-def fit(lines: Lines, labels: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> Model:
+def fit(lines: Lines, labels: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> Model:
     """Maximise the conditional likelihood of labelled lines by gradient ascent."""
     weights, moments = np.zeros(lines.features.shape[1] + 1), np.zeros((2, lines.features.shape[1] + 1))
-    n = len(labels)
+    n, scale = len(labels), np.maximum(lines.features.std(axis=0), 1e-3)
+    scale[0] = 1  # the constant
+    features = lines.features / scale
     follows = np.ones(n, bool)
     follows[lines.first[:-1]] = False
     agrees = follows & (labels == np.r_[labels[:1], labels[:-1]])
     for step in range(1, steps + 1):
-        good, joint = marginals(lines.features @ weights[:-1], weights[-1], lines.first)
-        slope = np.r_[lines.features.T @ (labels - good), agrees.sum() - joint.sum()] / n - penalty * weights
+        good, joint = marginals(features @ weights[:-1], weights[-1], lines.first)
+        slope = np.r_[features.T @ (labels - good), agrees.sum() - joint.sum()] / n - penalty * weights
         moments = np.stack([0.9 * moments[0] + 0.1 * slope, 0.99 * moments[1] + 0.01 * slope**2])
         weights = weights + 0.1 * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
-    return Model(weights[:-1], float(weights[-1]))
+    return Model(weights[:-1] / scale, float(weights[-1]))
 
 
 def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
