@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martlens.llm import (
     decontaminate,
+    hmm,
     line_dedup,
     line_quality,
     near_dedup,
@@ -110,3 +111,9 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_quality.scored(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model that has not seen a seventh of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return hmm.scored(read_table(spark, data_dir, "documents"), held_out)
