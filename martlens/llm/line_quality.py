@@ -124,13 +124,17 @@ def fit(lines: Lines, labels: np.ndarray, steps: int = 200, penalty: float = 1e-
     return Model(weights[:-1] / scale, float(weights[-1]))
 
 
-def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
-    """Fit on ``text`` and ``label`` (0 or 1) of up to ``limit`` rows; each line has its text's label.
+def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
+    """Fit on the texts of up to ``limit`` labelled documents; each line has its text's label.
 
-    The rows are chosen by the hash of their text.  Without examples of both
-    labels every score is one half.
+    ``labels`` has ``doc_id`` and ``label``, 0 or 1.  They are chosen by a hash
+    of the id; texts of over 200 lines or 50,000 bytes are passed over.  Without
+    examples of both labels every score is one half.
     """
-    short = labelled.where(F.col("label").isNotNull() & (F.octet_length("text") <= 50_000) & (F.size(F.split("text", "\n", -1)) <= TRAINING_LINES))
+    sample = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    # The sample has at most ``limit`` rows, so texts need not be shuffled to meet it.
+    examples = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
+    short = examples.where((F.octet_length("text") <= 50_000) & (F.size(F.split("text", "\n", -1)) <= TRAINING_LINES))
     chosen = short.select("text", "label").orderBy(F.xxhash64("text"), "text").limit(limit).toArrow()
     labels = chosen.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:

@@ -106,8 +106,8 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document's lines are, by a model that has not seen a third of the labels."""
     documents = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    model = line_quality.train(documents.where(~held_out).join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).groupBy("doc_id").agg(F.max("quality").alias("label"))
+    model = line_quality.train(documents, labels)
     return line_quality.scored(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -31,7 +31,7 @@ def test_held_out_accuracy(spark, docs):
     prose = lambda: ".\n".join(" ".join(word() for _ in range(12)) for _ in range(rng.randrange(1, 9)))
     junk = [lambda: "\n".join(f"{word()} | {word()}$$ ## {word()}" for _ in range(6)), lambda: (word() + " ") * 60, lambda: prose().upper().replace(" ", "!! ")]
     rows = [(i, prose() if i % 2 else rng.choice(junk)(), i % 2) for i in range(600)]
-    model = train(spark.createDataFrame([r[1:] for r in rows[:300]], "text string, label int"))
+    model = train(docs([r[:2] for r in rows]), spark.createDataFrame([(r[0], r[2]) for r in rows[:300]] + [(None, 1), (1, None)], "doc_id long, label int"))
     odd = [(1000, None), (1001, ""), (1002, "\n\n"), (None, "x\n"), (5, rows[5][1])]
     found = {r.doc_id: r.score for r in scored(docs([r[:2] for r in rows[300:]] + odd), model).collect()}
     assert len(found) == 300 + 5 and all(0 <= x <= 1 for x in found.values())
@@ -39,6 +39,6 @@ def test_held_out_accuracy(spark, docs):
 
 
 def test_without_labels_and_empty(spark, docs):
-    model = train(spark.createDataFrame([], "text string, label int"))
+    model = train(docs([(1, "a")]), spark.createDataFrame([], "doc_id long, label int"))
     assert [r.score for r in scored(docs([(1, "a")]), model).collect()] == [0.5]
     assert scored(docs([]), model).count() == 0
