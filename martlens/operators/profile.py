@@ -215,8 +215,8 @@ def profile_text(df: DataFrame, columns: int = 3, top: int = 5) -> DataFrame:
 
 # A decimal number as text: sign, digits with optional point and exponent,
 # or inf / infinity / nan in any case.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$"
-NON_FINITE_PATTERN = r"^[+-]?(?i:inf|infinity|nan)$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\z"
+NON_FINITE_PATTERN = r"^[+-]?(?i:inf|infinity|nan)\z"
 
 
 def profile_normalize(cells: DataFrame) -> DataFrame:

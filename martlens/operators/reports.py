@@ -114,7 +114,8 @@ def equal_width_histogram(values: DataFrame, column: str, measure: str, bins: in
     lo, w = F.col("lo"), F.col("w")
     guess = F.floor((F.col("x") - lo) / w).cast("int") + 1
     adjusted = (
-        F.when(F.col("x") < lo + (F.col("_b") - 1) * w, F.col("_b") - 1)
+        F.when(w == 0, F.lit(1))  # equal values all lie in the first bin
+        .when(F.col("x") < lo + (F.col("_b") - 1) * w, F.col("_b") - 1)
         .when(F.col("x") >= lo + F.col("_b") * w, F.col("_b") + 1)
         .otherwise(F.col("_b"))
     )

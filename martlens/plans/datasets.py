@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martlens.functions.ranking import ensure_checkpoint_dir
 
 from martlens.operators import baskets as basket_ops
-from martlens.operators import cleaning, features, lookup, ml, profile, recommend, reports, rfm, similarity, topk
+from martlens.operators import cleaning, cohorts, features, lookup, ml, profile, recommend, reports, rfm, similarity, topk
 from martlens.plans import jobs as batch_jobs
 from martlens.plans import model_training
 from martlens.sources import uploads
@@ -484,14 +484,14 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = _stream_folders(spark, "dashboard")
-    q = stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, data_dir), sink, checkpoint)
+    q = stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, f"{data_dir}/transactions.parquet*"), sink, checkpoint)
     q.awaitTermination()
     return stream_jobs.dashboard_from_sink(spark, sink)
 
 
 def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = _stream_folders(spark, "trending")
-    q = stream_jobs.start_trending_stream(stream_jobs.transaction_stream(spark, data_dir), sink, checkpoint)
+    q = stream_jobs.start_trending_stream(stream_jobs.transaction_stream(spark, f"{data_dir}/transactions.parquet*"), sink, checkpoint)
     q.awaitTermination()
     return stream_jobs.trending_from_sink(spark, sink, _products_clean(spark, data_dir))
 
@@ -534,6 +534,14 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_training.model_training_job(spark, data_dir, _run_folder(spark, "models"))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(_customers_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.repeat_purchase_interval(_lines(spark, data_dir))
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _customers_clean(spark, data_dir)
     lines = _lines(spark, data_dir)

@@ -38,8 +38,8 @@ def load_raw(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> RetailT
 
 def etl_batch_job(spark: SparkSession, raw: RetailTables, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Clean the raw tables, build customer and product features, and
-    publish five tables (plus the rejected transaction rows beside the clean
-    ones); returns (table_name, row_count) of the written tables."""
+    publish five tables, and the rejected transaction rows beside the clean
+    ones; returns (table_name, row_count) of the five."""
     fmt = files.normalize_format(fmt)
     customers = cleaning.clean_customers(raw.customers)
     products = cleaning.clean_products(raw.products)
@@ -53,7 +53,7 @@ def etl_batch_job(spark: SparkSession, raw: RetailTables, out_dir: str, fmt: str
         "transactions_rejects": cleaning.transaction_rejects(raw.transactions),
     }
     written = files.publish(spark, tables, out_dir, fmt)
-    rows = [(name, files.scan(spark, path, fmt, tables[name].schema).count()) for name, path in written.items()]
+    rows = [(name, files.scan(spark, path, fmt, tables[name].schema).count()) for name, path in written.items() if name != "transactions_rejects"]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -115,8 +115,8 @@ def analytics_report(customers: DataFrame, lines: DataFrame) -> DataFrame:
 def analytics_report_job(spark: SparkSession, raw: RetailTables, out_path: str) -> DataFrame:
     """Write the report as one JSON document and read it back."""
     report = analytics_report(raw.customers, cleaning.valid_lines(raw.transactions))
-    report.coalesce(1).write.mode("overwrite").json(out_path)
-    return spark.read.schema(REPORT_SCHEMA).json(out_path)
+    files.sink(report.coalesce(1), out_path, "json")
+    return files.scan(spark, out_path, "json", REPORT_SCHEMA)
 
 
 def publish_lookup_tables(spark: SparkSession, raw: RetailTables, out_dir: str, partitions: int | None = None) -> DataFrame:
@@ -128,7 +128,8 @@ def publish_lookup_tables(spark: SparkSession, raw: RetailTables, out_dir: str,
     tables = {
         "customers": raw.customers.repartitionByRange(n, "customer_id").sortWithinPartitions("customer_id"),
         "products": raw.products.repartitionByRange(n, "product_id").sortWithinPartitions("product_id"),
-        "transactions": raw.transactions.repartitionByRange(n, "customer_id").sortWithinPartitions(
+        # By both columns, so that a customer with a large share of all lines is spread over files.
+        "transactions": raw.transactions.repartitionByRange(n, F.col("customer_id"), F.col("timestamp").desc()).sortWithinPartitions(
             "customer_id", F.col("timestamp").desc()
         ),
     }
@@ -174,21 +175,23 @@ def upload_profiling_job(spark: SparkSession, landing: DataFrame, out_dir: str)
         "n_columns",
     )
     normal = profile.profile_normalize(cells)
-    stats = cells.join(normal, ["file_id", "column_name"]).groupBy("file_id", "column_name", "is_numeric").agg(
+    number = F.when(F.col("is_numeric") & ~F.col("value").rlike(profile.NON_FINITE_PATTERN), F.col("value").try_cast("double"))
+    normalised = cells.join(normal, ["file_id", "column_name"]).withColumn("number", number)
+    stats = normalised.withColumn("value", F.when(~F.col("is_numeric") | F.col("number").isNotNull(), F.col("value"))).groupBy("file_id", "column_name", "is_numeric").agg(
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.count("value").alias("count"),
         F.countDistinct("value").alias("unique"),
-        F.avg(F.when(F.col("is_numeric"), F.col("value").cast("double"))).alias("mean"),
-        F.min(F.when(F.col("is_numeric"), F.col("value").cast("double"))).alias("min"),
-        F.max(F.when(F.col("is_numeric"), F.col("value").cast("double"))).alias("max"),
-        F.sum(F.when(F.col("is_numeric"), F.col("value").cast("double"))).alias("total"),
+        F.avg("number").alias("mean"),
+        F.min("number").alias("min"),
+        F.max("number").alias("max"),
+        F.sum("number").alias("total"),
     )
     money = F.lower("column_name").rlike("|".join(profile.MONEY_WORDS))
     per_file = stats.groupBy("file_id").agg(
         F.sort_array(F.collect_list(F.struct("column_name", "is_numeric", "count", "nulls", "unique", "mean", "min", "max"))).alias("columns"),
         F.collect_list(F.when(F.col("is_numeric") & money, F.struct("column_name", "total", "mean", "max", "min"))).alias("financial_metrics"),
     )
-    preview_rows = cells.withColumn("_rk", F.dense_rank().over(Window.partitionBy("file_id").orderBy(F.col("row_key").cast("long").asc_nulls_last(), "row_key")))
+    preview_rows = cells.withColumn("_rk", F.dense_rank().over(Window.partitionBy("file_id").orderBy(F.col("row_key").try_cast("long").asc_nulls_last(), "row_key")))
     preview = (
         preview_rows.where(F.col("_rk") <= 10)
         .groupBy("file_id", "_rk")

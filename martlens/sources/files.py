@@ -76,35 +76,43 @@ def sink(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_
         writer.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+#: Names the current publication; Spark passes over files that begin with an underscore.
+CURRENT = "CURRENT"
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write every table to a staging folder of this run, then move each
-    into ``out_dir/<name>``, replacing the previous publication.  If any
-    write fails, nothing under the final names has changed."""
+    """Write every table to a new folder under ``out_dir``, then make that the
+    current publication by replacing one small file.
+
+    Readers that go through ``published`` see the old tables or the new ones,
+    never a mix, also when a run stops half-way.  Earlier publications stay
+    for those still reading them, until their owner removes them.
+    """
     name = normalize_format(fmt)
-    root = out_dir.rstrip("/")
-    staging = f"{root}/_staging_{uuid.uuid4().hex}"
+    root, version = out_dir.rstrip("/"), f"version-{uuid.uuid4().hex}"
+    final = {table: f"{root}/{version}/{table}" for table in tables}
     for table, df in tables.items():
-        sink(df, f"{staging}/{table}", name)
-    fs, staging_path, jvm = _fs(spark, staging)
-    final = {}
-    for table in tables:
-        target = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
-        if fs.exists(target):
-            fs.delete(target, True)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{table}"), target):
-            raise OSError(f"could not publish {table} to {root}/{table}")
-        final[table] = f"{root}/{table}"
-    fs.delete(staging_path, True)
+        sink(df, final[table], name)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker, current = hadoop.Path(f"{root}/{version}/{CURRENT}"), hadoop.Path(f"{root}/{CURRENT}")
+    out = marker.getFileSystem(conf).create(marker)
+    out.write(bytearray(version.encode()))
+    out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(marker.getFileSystem(conf).getUri(), conf).rename(marker, current, options)
     return final
 
 
+def published(spark: SparkSession, out_dir: str, table: str) -> str:
+    """Path of a table in the current publication under ``out_dir``."""
+    root = out_dir.rstrip("/")
+    version = spark.read.text(f"{root}/{CURRENT}").first()[0]
+    return f"{root}/{version}/{table}"
+
+
 def round_trip(spark: SparkSession, tables: dict[str, tuple[DataFrame, StructType]], folder: str, fmt: str) -> DataFrame:
     """Write each table in ``fmt`` into ``folder/<name>``, read it back with
     its declared schema and report whether the rows survive as a multiset.

@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,8 +129,20 @@ def decode_upload(raw: bytes) -> str | None:
         return None
 
 
+def _read_rows(text: str, delimiter: str) -> list[list[str]]:
+    """Fields of every line.  Only LF ends a line, with or without CR before
+    it; a lone CR is an ordinary character, for which one that the text lacks
+    stands in while the reader splits it."""
+    csv.field_size_limit(2**31 - 1)
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text) if "\r" in text else None
+    if stand_in:
+        text = re.sub(r"\r(?!\n)", stand_in, text)
+    rows = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"')
+    return [[f.replace(stand_in, "\r") for f in r] if stand_in else r for r in rows]
+
+
 def _split_header(line: str, delimiter: str) -> list[str]:
-    return next(csv.reader([line], delimiter=delimiter, quotechar='"'), [])
+    return next(iter(_read_rows(line, delimiter)), [])
 
 
 def sniff_delimiter(header_line: str) -> str | None:
@@ -144,7 +157,7 @@ def parse_delimited(text: str, delimiter: str) -> list[tuple[int, int, str, str
     """Cells (row, column, header, value) of delimited text with a header
     line; None when the file must be skipped (no data row, or a row with
     more fields than the header).  Blank lines are skipped."""
-    rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"') if r]
+    rows = [r for r in _read_rows(text, delimiter) if r]
     if len(rows) < 2:
         return None
     header, body = rows[0], rows[1:]
@@ -163,7 +176,7 @@ def parse_csv_upload(raw: bytes) -> list[tuple[int, int, str, str | None]]:
     text = decode_upload(raw)
     if text is None or not text:
         return []
-    first = text.split("\n", 1)[0].rstrip("\r")
+    first = text.split("\n", 1)[0].removesuffix("\r")
     delimiter = sniff_delimiter(first)
     if delimiter is None:
         return []
@@ -190,10 +203,19 @@ def _json_scalar(v) -> str | None:
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, str):
-        return v
-    if isinstance(v, (dict, list)):
-        return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
-    return str(v)
+        return str(v)
+    return _json_text(v)
+
+
+def _json_text(v) -> str:
+    """Compact JSON of a parsed value, its numbers as they were written."""
+    if isinstance(v, _Raw):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json_text(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json_text, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def parse_json_upload(raw: bytes) -> list[tuple[str, str, str | None]]:
@@ -214,12 +236,12 @@ def parse_json_upload(raw: bytes) -> list[tuple[str, str, str | None]]:
             return []
         for i, record in enumerate(doc):
             for k, v in record.items():
-                cells.append((str(i), k, _json_scalar(_plain(v))))
+                cells.append((str(i), k, _json_scalar(v)))
         return cells
     if isinstance(doc, dict) and all(isinstance(v, dict) for v in doc.values()):
         for column, rows in doc.items():
             for key, v in rows.items():
-                cells.append((key, column, _json_scalar(_plain(v))))
+                cells.append((key, column, _json_scalar(v)))
         return cells
     return []
 
@@ -228,16 +250,6 @@ class _Raw(str):
     """A JSON number kept as written."""
 
 
-def _plain(v):
-    if isinstance(v, _Raw):
-        return str(v)
-    if isinstance(v, dict):
-        return {k: _plain(x) for k, x in v.items()}
-    if isinstance(v, list):
-        return [_plain(x) for x in v]
-    return v
-
-
 def _cells_per_file(files: DataFrame, parser, schema: StructType, json_shape: bool = False) -> DataFrame:
     import pandas as pd
 
@@ -248,8 +260,11 @@ def _cells_per_file(files: DataFrame, parser, schema: StructType, json_shape: bo
             out = []
             for fid, content in zip(pdf["file_id"], pdf["content"]):
                 raw = bytes(content) if content is not None else b""
-                for cell in parser(raw):
-                    out.append((int(fid), *cell))
+                try:
+                    cells = parser(raw)
+                except (csv.Error, RecursionError):
+                    cells = []  # a malformed or too deeply nested file has no rows
+                out += [(int(fid), *cell) for cell in cells]
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return files.select("file_id", "content").mapInPandas(run, schema)

@@ -96,11 +96,11 @@ def test_upload_profiling_writes_reports(spark, sf001):
 
     landing = datasets._uploads(spark, sf001)
     status = {r["file_id"]: r["status"] for r in jobs.upload_profiling_job(spark, landing, out).collect()}
-    after = {r["file_id"]: r["has_report"] for r in uploads.file_inventory(spark.read.parquet(f"{out}/uploaded_files")).collect()}
+    after = {r["file_id"]: r["has_report"] for r in uploads.file_inventory(spark.read.parquet(files.published(spark, out, "uploaded_files"))).collect()}
     for fid, s in status.items():
         if s == "parsed":
             assert after[fid]
-    report = spark.read.parquet(f"{out}/uploaded_files").where(F.col("path").endswith("_analysis.json")).orderBy(F.desc("file_id")).first()
+    report = spark.read.parquet(files.published(spark, out, "uploaded_files")).where(F.col("path").endswith("_analysis.json")).orderBy(F.desc("file_id")).first()
     assert "columns" in json.loads(bytes(report["content"]).decode("utf-8"))
 
 
@@ -111,9 +111,9 @@ def test_dashboard_stream_resumes_after_stop(spark, sf001):
     cut = tx.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
     tx.where(F.col("ingested_at") < cut).write.parquet(f"{feed}/transactions_1")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
-    stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, feed + "/*", "*.parquet"), sink, ckpt).awaitTermination()
+    stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, feed + "/*"), sink, ckpt).awaitTermination()
     tx.where(F.col("ingested_at") >= cut).write.parquet(f"{feed}/transactions_2")
-    stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, feed + "/*", "*.parquet"), sink, ckpt).awaitTermination()
+    stream_jobs.start_dashboard_stream(stream_jobs.transaction_stream(spark, feed + "/*"), sink, ckpt).awaitTermination()
     got = stream_jobs.dashboard_from_sink(spark, sink)
     lines = datasets._lines(spark, sf001).where(F.col("timestamp").isNotNull() & F.col("category").isNotNull())
     want = lines.groupBy(F.to_date("timestamp").alias("day"), "category").agg(
