@@ -193,7 +193,7 @@ def grouped_exact_percentiles(cells: DataFrame, probs: list[float]) -> DataFrame
     c = cum.alias("c")
 
     def pick(idx: str, out: str) -> DataFrame:
-        t = targets.alias("t")
+        t = F.broadcast(targets).alias("t")  # a few rows for each column
         return c.join(
             t,
             (F.col("c.column_name") == F.col("t.column_name"))

@@ -312,7 +312,7 @@ def approx_revenue_quantiles(lines: DataFrame, probs=None, accuracy: int = 10_00
     )
 
 
-def approx_product_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_reach(lines: DataFrame, rsd: float = 0.04) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per product."""
     return lines.groupBy("product_id").agg(F.approx_count_distinct("customer_id", rsd).alias("approx_buyers"))
 

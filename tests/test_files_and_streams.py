@@ -126,3 +126,25 @@ def test_trending_stream_equals_batch(spark, sf001):
     got = datasets.stream_trending(spark, sf001)
     want = stream_jobs.trending_batch(datasets._lines(spark, sf001), datasets._products_clean(spark, sf001))
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_streams_read_folders_in_any_time_zone_and_resume(spark, sf001):
+    raw = datasets._tables(spark, sf001)
+    base = tempfile.mkdtemp(prefix="stream-")
+    lines, products = datasets._lines(spark, sf001), datasets._products_clean(spark, sf001)
+    sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    edges = raw.transactions.agg(F.percentile_approx("ingested_at", [0.3, 0.8])).first()[0]
+    part = F.when(F.col("ingested_at") < edges[0], 0).when(F.col("ingested_at") < edges[1], 1).otherwise(2)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        for i in range(3):  # three arrivals, each after a stop
+            raw.transactions.where(part == i).repartition(2).write.mode("append").parquet(f"{base}/transactions.parquet")
+            stream = stream_jobs.transaction_stream(spark, f"{base}/transactions.parquet*")
+            stream_jobs.start_trending_stream(stream, sink, ckpt).awaitTermination()
+        got = stream_jobs.trending_from_sink(spark, sink, products)
+        want = stream_jobs.trending_batch(lines, products)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        assert got.where(F.date_format("window_start", "HH:mm:ss") != "00:00:00").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
