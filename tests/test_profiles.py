@@ -106,7 +106,7 @@ def test_top_products_and_product_kpis(spark, folder):
 
 def test_eval_rmse(spark, folder):
     ratings = datasets.interaction_ratings(spark, folder)
-    split = datasets.train_test_split(spark, folder).join(ratings, ["customer_id", "product_id"]).toPandas()
+    split = datasets.train_test_split(spark, folder).join(ratings, ["customer_id", "product_id"]).withColumn("rating", F.col("rating").cast("double")).toPandas()
     is_test = split["split"] == "test"
     means = split[~is_test].groupby("customer_id").rating.mean()
     scored = split[is_test & split.customer_id.isin(means.index)]
