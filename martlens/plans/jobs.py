@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from martlens.functions.ranking import top_k
+from martlens.functions.ranking import global_row_number, top_k
 from martlens.operators import cleaning, features, profile
 from martlens.sources import files, uploads
 from martlens.sources.schemas import SCHEMAS
@@ -211,8 +211,9 @@ def upload_profiling_job(spark: SparkSession, landing: DataFrame, out_dir: str)
         )
     )
     max_id = landing.agg(F.coalesce(F.max("file_id"), F.lit(0)).alias("_max"))
-    new_rows = reports.crossJoin(max_id).select(
-        (F.col("_max") + F.row_number().over(Window.orderBy("file_id"))).alias("file_id"),
+    numbered = global_row_number(reports, [F.col("file_id")], out_col="_number")
+    new_rows = numbered.crossJoin(F.broadcast(max_id)).select(
+        (F.col("_max") + F.col("_number")).alias("file_id"),
         "path",
         F.localtimestamp().cast("timestamp_ntz").alias("modified_at"),
         F.encode("_doc", "UTF-8").alias("content"),
