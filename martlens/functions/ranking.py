@@ -80,132 +80,78 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def running_total(
-    df: DataFrame,
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
-    out_col: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out_col`` = sum of ``weight`` over all rows up to and including
-    this one in the global ``order`` (which must be a total order).
-
-    Rows are range-partitioned on ``order`` and checkpointed so that the
-    partition index is stable; each partition then sums locally, and the
-    totals of earlier partitions (one row per partition, a bounded table)
-    are broadcast back as offsets.  No step holds more than one range of the
-    data, so it scales with the cluster.
+def _in_ranges(df: DataFrame, order: Sequence[ColumnOrName], num_partitions: int | None = None) -> DataFrame:
+    """Store ``df`` sorted into ranges of ``order``, which must be a total
+    order.  ``_range`` numbers the ranges and ``_row`` the rows of each, both
+    from 0 and ascending.
+
+    The id of a row holds its partition and its place there, so one shuffle
+    does; it is stored because a second run could cut the ranges elsewhere.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    w_col = F.col(weight) if isinstance(weight, str) else weight
-    tagged = (
-        df.withColumn("_w", w_col)
-        .repartitionByRange(n, *order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    in_part = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("_cum", F.sum("_w").over(in_part))
-    offsets = tagged.groupBy("_part").agg(F.sum("_w").alias("_part_total")).select(
-        "_part",
-        F.coalesce(
-            F.sum("_part_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, F.col("_offset") + F.col("_cum"))
-        .drop("_part", "_cum", "_offset", "_w")
-    )
+    numbered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    numbered = numbered.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.select(*df.columns, F.shiftright("_id", 33).alias("_range"), place.alias("_row"))
 
 
 def global_row_number(
     df: DataFrame, order: Sequence[ColumnOrName], out_col: str = "row_number", num_partitions: int | None = None
 ) -> DataFrame:
     """1-based position of every row in the global ``order`` (a total order)."""
-    return running_total(df, order, F.lit(1).cast("bigint"), out_col, num_partitions)
+    ranges = _in_ranges(df, order, num_partitions)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # One row for each range, so neither the window nor the broadcast grows with the data.
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    offsets = sizes.select("_range", before.alias("_before"))
+    position = F.col("_before") + F.col("_row") + 1
+    return ranges.join(F.broadcast(offsets), "_range").select(*df.columns, position.alias(out_col))
 
 
 def exact_percentiles(df: DataFrame, column: ColumnOrName, probs: Sequence[float]) -> DataFrame:
     """One row with ``edges``: array<double> of the exact, linearly
     interpolated percentiles of the non-null values (position (n - 1) * p in
-    sorted order), or null when there are no values.
+    sorted order), or null when there are no values."""
+    value = (F.col(column) if isinstance(column, str) else column).cast("double")
+    cells = df.select(F.lit("").alias("column_name"), value.alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return grouped_exact_percentiles(cells, probs).agg(F.max("edges").alias("edges"))
+
+
+def grouped_exact_percentiles(cells: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """(column_name, edges) with the exact, linearly interpolated percentiles
+    of the non-null ``value`` per ``column_name``.
 
     Values are first reduced to (value, count) with a partial aggregate, then
-    ranked with ``running_total``; only the 2 * len(probs) order statistics
-    that the interpolation needs are picked out, so no task ever holds all
+    sorted into ranges.  The ranges' totals tell which of them hold a wanted
+    position, and only those are counted through, so no task ever holds all
     values, unlike Spark's ``percentile``.
     """
-    spark = df.sparkSession
-    col = F.col(column) if isinstance(column, str) else column
-    values = df.select(col.cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    cum = running_total(counts, [F.col("v").asc()], "w", "_upto")
-    total = cum.agg(F.sum("w").alias("_n"))
-    targets = (
-        spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "i int, p double")
-        .crossJoin(total)
-        .where(F.col("_n") > 0)
-        .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
-        .withColumn("_lo", F.floor("_pos").cast("bigint"))
-        .withColumn("_hi", F.ceil("_pos").cast("bigint"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    )
-    t = F.broadcast(targets)
-
-    def pick(idx: str) -> DataFrame:
-        return cum.join(
-            t, (cum["_upto"] - cum["w"] <= t[idx]) & (t[idx] < cum["_upto"])
-        ).select(t["i"], t["_frac"], cum["v"].alias("v" + idx))
-
-    lo = pick("_lo")
-    hi = pick("_hi").select("i", "v_hi")
-    edges = lo.join(hi, "i").select(
-        "i", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("_frac")).alias("edge")
-    )
-    agg = edges.agg(F.sort_array(F.collect_list(F.struct("i", "edge"))).alias("_e"))
-    return agg.select(
-        F.when(F.size("_e") > 0, F.transform("_e", lambda s: s["edge"])).alias("edges")
-    )
-
-
-def grouped_exact_percentiles(cells: DataFrame, probs: list[float]) -> DataFrame:
-    """(column_name, edges) with exact linearly interpolated percentiles of
-    ``value`` per ``column_name``; see ``exact_percentiles``."""
-    spark = cells.sparkSession
     counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-    cum = running_total(counts, [F.col("column_name").asc(), F.col("value").asc()], "w", "_upto")
-    groups = cum.groupBy("column_name").agg(
-        F.min(F.col("_upto") - F.col("w")).alias("_start"), F.sum("w").alias("_n")
-    )
-    p = spark.createDataFrame([(i, float(x)) for i, x in enumerate(probs)], "i int, p double")
-    targets = (
-        groups.crossJoin(F.broadcast(p))
-        .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
-        .withColumn("_lo", F.col("_start") + F.floor("_pos").cast("bigint"))
-        .withColumn("_hi", F.col("_start") + F.ceil("_pos").cast("bigint"))
-        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-    )
-    c = cum.alias("c")
-
-    def pick(idx: str, out: str) -> DataFrame:
-        t = F.broadcast(targets).alias("t")  # a few rows for each column
-        return c.join(
-            t,
-            (F.col("c.column_name") == F.col("t.column_name"))
-            & (F.col("c._upto") - F.col("c.w") <= F.col(f"t.{idx}"))
-            & (F.col(f"t.{idx}") < F.col("c._upto")),
-        ).select(F.col("t.column_name").alias("column_name"), F.col("t.i").alias("i"), F.col("t._frac").alias("_frac"), F.col("c.value").alias(out))
-
-    lo = pick("_lo", "_vlo")
-    hi = pick("_hi", "_vhi").drop("_frac")
-    edges = lo.join(hi, ["column_name", "i"]).select(
-        "column_name", "i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("edge")
+    ranges = _in_ranges(counts, ["column_name", "value"])
+    column = Window.partitionBy("column_name")
+    totals = ranges.groupBy("column_name", "_range").agg(F.sum("w").alias("_w")).select(
+        "column_name",
+        "_range",
+        "_w",
+        (F.sum("_w").over(column.orderBy("_range")) - F.col("_w")).alias("_before"),
+        (F.sum("_w").over(column) - 1).alias("_last"),
     )
+    place = lambda i, p: F.struct(F.lit(i).alias("i"), (F.col("_last") * F.lit(float(p))).alias("at"))
+    asked = totals.select("*", F.inline(F.array(*(place(i, p) for i, p in enumerate(probs)))))
+    asked = asked.select("*", F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("_at"))
+    asked = asked.withColumn("_at", F.col("_at") - F.col("_before")).where("_at >= 0 AND _at < _w")
+    # At most two positions for each column and probability.
+    wanted = asked.groupBy("column_name", "_range").agg(F.collect_list(F.struct("i", "at", "_at")).alias("_wanted"))
+    upto = F.sum("w").over(Window.partitionBy("column_name", "_range").orderBy("_row"))
+    near = ranges.join(F.broadcast(wanted), ["column_name", "_range"]).withColumn("_upto", upto)
+    here = F.filter("_wanted", lambda t: (t["_at"] < F.col("_upto")) & (t["_at"] >= F.col("_upto") - F.col("w")))
+    found = near.select("column_name", "value", F.inline(here))
+    low, high = F.min("value"), F.max("value")
+    edge = low + (high - low) * F.max(F.col("at") - F.floor("at"))
+    edges = found.groupBy("column_name", "i").agg(edge.alias("edge"))
     return edges.groupBy("column_name").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("i", "edge"))), lambda s: s["edge"]).alias("edges")
     )

@@ -10,6 +10,8 @@ are exact and computed with the distributed order-statistics helper.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -172,6 +174,11 @@ def money_columns(df: DataFrame) -> list[str]:
     ]
 
 
+def is_money_name(name: Column) -> Column:
+    """Whether a column name contains a money word in any case."""
+    return F.lower(name).rlike("|".join(MONEY_WORDS))
+
+
 def profile_financial(df: DataFrame) -> DataFrame:
     """Total, mean, max and min of each money column with a value; empty
     when every total is 0."""
@@ -219,27 +226,25 @@ NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|i
 NON_FINITE_PATTERN = r"^[+-]?(?i:inf|infinity|nan)\z"
 
 
-def profile_normalize(cells: DataFrame) -> DataFrame:
-    """Per (file_id, column_name) of parsed upload cells: numeric when there
+def profile_normalize(cells: DataFrame, column: Sequence[str] = ("file_id", "column_name")) -> DataFrame:
+    """Per ``column`` of parsed upload cells: numeric when there
     is a value and every value parses as a number; infinities and NaN then
     count as null.  ``non_null`` counts values after that step."""
     v = F.col("value")
     flagged = cells.select(
-        "file_id",
-        "column_name",
+        *column,
         v.isNotNull().alias("_present"),
         (v.isNotNull() & ~v.rlike(NUMBER_PATTERN)).alias("_bad"),
         (v.isNotNull() & v.rlike(NON_FINITE_PATTERN)).alias("_nonfinite"),
     )
-    agg = flagged.groupBy("file_id", "column_name").agg(
+    agg = flagged.groupBy(*column).agg(
         F.count_if("_present").alias("_n"),
         F.count_if("_bad").alias("_bad"),
         F.count_if("_nonfinite").alias("_nf"),
     )
     numeric = (F.col("_n") > 0) & (F.col("_bad") == 0)
     return agg.select(
-        "file_id",
-        "column_name",
+        *column,
         numeric.alias("is_numeric"),
         F.when(numeric, F.col("_n") - F.col("_nf")).otherwise(F.col("_n")).alias("non_null"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.columns import as_of_literal
@@ -159,94 +159,113 @@ def revenue_kpis(lines: DataFrame) -> DataFrame:
     return totals.crossJoin(median)
 
 
+def _buyer_totals(lines: DataFrame) -> DataFrame:
+    """One row over all buyers: how many, their lines and revenue, and those
+    with several lines or categories."""
+    per_buyer = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("line_value").alias("_value"), F.countDistinct("category").alias("_k")
+    )
+    return per_buyer.agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_lines"),
+        F.sum("_value").alias("total_revenue"),
+        F.count_if(F.col("_n") > 1).alias("repeat_buyers"),
+        F.count_if(F.col("_k") > 1).alias("multi_category_buyers"),
+    )
+
+
+def _basket_totals(lines: DataFrame) -> DataFrame:
+    """One row: baskets, and those with several lines."""
+    per_basket = lines.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_basket.agg(F.count(F.lit(1)).alias("_baskets"), F.count_if(F.col("_n") > 1).alias("_multi"))
+
+
+def _customer_columns() -> list[Column]:
+    active = F.col("active_customers")
+    return [
+        F.col("registered_customers"),
+        active,
+        _pct(active, F.col("registered_customers")).alias("activation_pct"),
+        F.try_divide(F.col("_lines"), active).alias("avg_orders_per_buyer"),
+        F.try_divide(F.col("total_revenue"), active).alias("avg_revenue_per_buyer"),
+    ]
+
+
+def _loyalty_columns() -> list[Column]:
+    buyers = F.col("active_customers")
+    return [
+        F.col("repeat_buyers"),
+        _pct(F.col("repeat_buyers"), buyers).alias("repeat_buyer_pct"),
+        F.col("multi_category_buyers"),
+        _pct(F.col("multi_category_buyers"), buyers).alias("multi_category_pct"),
+        _pct(F.col("_multi"), F.col("_baskets")).alias("multi_item_basket_pct"),
+    ]
+
+
 def customer_kpis(customers_clean: DataFrame, lines: DataFrame) -> DataFrame:
     """Registered and active customers, activation and per-buyer means."""
     registered = customers_clean.agg(F.count(F.lit(1)).alias("registered_customers"))
-    sales = lines.agg(
-        F.countDistinct("customer_id").alias("active_customers"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("line_value").alias("_revenue"),
-    )
-    return registered.crossJoin(sales).select(
-        "registered_customers",
-        "active_customers",
-        _pct(F.col("active_customers"), F.col("registered_customers")).alias("activation_pct"),
-        F.try_divide(F.col("_lines"), F.col("active_customers")).alias("avg_orders_per_buyer"),
-        F.try_divide(F.col("_revenue"), F.col("active_customers")).alias("avg_revenue_per_buyer"),
-    )
+    return registered.crossJoin(_buyer_totals(lines)).select(*_customer_columns())
 
 
-def product_kpis(products_clean: DataFrame, lines: DataFrame, category_perf: DataFrame) -> DataFrame:
+def product_kpis(products_clean: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue size, products sold, sell-through, mean list price and the
-    best category by revenue."""
+    cleaned catalogue category with the highest revenue."""
     catalogue = products_clean.agg(
         F.count(F.lit(1)).alias("catalogue_size"), F.avg("price").alias("avg_list_price")
     )
-    sold = lines.agg(F.countDistinct("product_id").alias("products_sold"))
-    best = top_k(
-        category_perf.where(F.col("category").isNotNull()), [F.desc("revenue"), F.asc("category")], 1
-    ).select(F.col("category").alias("best_category"), F.col("revenue").alias("best_category_revenue"))
-    one = catalogue.crossJoin(sold)
-    return one.join(best, how="left").select(
+    sold = lines.groupBy("product_id").agg(F.sum("line_value").alias("_revenue"))
+    per_category = (
+        sold.join(products_clean.select("product_id", "category"), "product_id", "left")
+        .groupBy("category")
+        .agg(F.sum("_revenue").alias("_revenue"), F.count(F.lit(1)).alias("_sold"))
+    )
+    best = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("_revenue")).alias("_less"), "category")))
+    totals = per_category.agg(F.coalesce(F.sum("_sold"), F.lit(0)).alias("products_sold"), best.alias("_best"))
+    return catalogue.crossJoin(totals).select(
         "catalogue_size",
         "products_sold",
         _pct(F.col("products_sold"), F.col("catalogue_size")).alias("sell_through_pct"),
         "avg_list_price",
-        "best_category",
-        "best_category_revenue",
+        F.col("_best.category").alias("best_category"),
+        (-F.col("_best._less")).alias("best_category_revenue"),
     )
 
 
 def operational_kpis(lines: DataFrame) -> DataFrame:
     """Period length, lines and revenue per day, busiest hour and weekday."""
-    dated = lines.where(F.col("timestamp").isNotNull())
-    span = dated.agg(
-        F.timestamp_diff("DAY", F.min("timestamp"), F.max("timestamp")).cast("int").alias("period_days"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("line_value").alias("_revenue"),
+    dated = lines.where(F.col("timestamp").isNotNull()).select(
+        "timestamp", "line_value", F.hour("timestamp").alias("hour"), F.date_format("timestamp", "EEEE").alias("weekday")
     )
-    per_hour = dated.groupBy(F.hour("timestamp").alias("peak_hour")).agg(F.count(F.lit(1)).alias("_n"))
-    peak_hour = top_k(per_hour, [F.desc("_n"), F.asc("peak_hour")], 1).select("peak_hour")
-    per_day = dated.groupBy(F.date_format("timestamp", "EEEE").alias("peak_weekday")).agg(
-        F.count(F.lit(1)).alias("_n")
+    # By hour, by weekday and in total, from one pass.
+    level = F.grouping_id("hour", "weekday").alias("_level")
+    sums = dated.groupingSets([["hour"], ["weekday"], []], "hour", "weekday").agg(
+        level,
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("line_value").alias("_revenue"),
+        F.timestamp_diff("DAY", F.min("timestamp"), F.max("timestamp")).cast("int").alias("_days"),
     )
-    peak_day = top_k(per_day, [F.desc("_n"), F.asc("peak_weekday")], 1).select("peak_weekday")
+    busiest = lambda at, name: F.min(F.when(F.col("_level") == at, F.struct((-F.col("_n")).alias("_less"), name)))[name]
+    total = lambda name: F.max(F.when(F.col("_level") == 3, F.col(name)))
     days = F.when(F.col("period_days") > 0, F.col("period_days"))
-    return (
-        span.join(peak_hour, how="left")
-        .join(peak_day, how="left")
-        .select(
-            "period_days",
-            (F.col("_lines") / days).alias("lines_per_day"),
-            (F.col("_revenue") / days).alias("revenue_per_day"),
-            "peak_hour",
-            "peak_weekday",
-        )
+    return sums.agg(
+        total("_days").alias("period_days"),
+        total("_n").alias("_n"),
+        total("_revenue").alias("_revenue"),
+        busiest(1, "hour").alias("peak_hour"),
+        busiest(2, "weekday").alias("peak_weekday"),
+    ).select(
+        "period_days",
+        (F.col("_n") / days).alias("lines_per_day"),
+        (F.col("_revenue") / days).alias("revenue_per_day"),
+        "peak_hour",
+        "peak_weekday",
     )
 
 
 def loyalty_kpis(lines: DataFrame) -> DataFrame:
     """Repeat and multi-category buyers, and the share of multi-item baskets."""
-    per_buyer = lines.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.countDistinct("category").alias("_k")
-    )
-    buyers = per_buyer.agg(
-        F.count(F.lit(1)).alias("_buyers"),
-        F.count_if(F.col("_n") > 1).alias("repeat_buyers"),
-        F.count_if(F.col("_k") > 1).alias("multi_category_buyers"),
-    )
-    baskets = (
-        lines.groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count(F.lit(1)).alias("_baskets"), F.count_if(F.col("_n") > 1).alias("_multi"))
-    )
-    return buyers.crossJoin(baskets).select(
-        "repeat_buyers",
-        _pct(F.col("repeat_buyers"), F.col("_buyers")).alias("repeat_buyer_pct"),
-        "multi_category_buyers",
-        _pct(F.col("multi_category_buyers"), F.col("_buyers")).alias("multi_category_pct"),
-        _pct(F.col("_multi"), F.col("_baskets")).alias("multi_item_basket_pct"),
-    )
+    return _buyer_totals(lines).crossJoin(_basket_totals(lines)).select(*_loyalty_columns())
 
 
 def trailing_window(lines: DataFrame, days: int, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -274,12 +293,24 @@ def dashboard_totals(
     )
 
 
-def executive_kpis(*sheets: DataFrame) -> DataFrame:
-    """One-row KPI sheets side by side."""
-    out = sheets[0]
-    for s in sheets[1:]:
-        out = out.crossJoin(s)
-    return out
+def executive_kpis(customers_clean: DataFrame, products_clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """The revenue, customer, product, operational and loyalty figures in one
+    row.  Sheets share their sums, so the lines are read five times: by
+    buyer, basket, product, time and value."""
+    median = exact_percentiles(lines, "line_value", [0.5]).select(F.col("edges")[0].alias("median_line_value"))
+    product, operational = product_kpis(products_clean, lines), operational_kpis(lines)
+    sums = customers_clean.agg(F.count(F.lit(1)).alias("registered_customers"))
+    for part in (_buyer_totals(lines), _basket_totals(lines), median, product, operational):
+        sums = sums.crossJoin(part)
+    return sums.select(
+        "total_revenue",
+        F.try_divide(F.col("total_revenue"), F.col("_lines")).alias("mean_line_value"),
+        "median_line_value",
+        *_customer_columns(),
+        *product.columns,
+        *operational.columns,
+        *_loyalty_columns(),
+    )
 
 
 def dataset_manifest(customers: DataFrame, products: DataFrame, transactions: DataFrame) -> DataFrame:

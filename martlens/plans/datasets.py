@@ -175,7 +175,7 @@ def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_kpis(_products_clean(spark, data_dir), _lines(spark, data_dir), category_performance(spark, data_dir))
+    return reports.product_kpis(_products_clean(spark, data_dir), _lines(spark, data_dir))
 
 
 def operational_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,13 +192,7 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.executive_kpis(
-        revenue_kpis(spark, data_dir),
-        customer_kpis(spark, data_dir),
-        product_kpis(spark, data_dir),
-        operational_kpis(spark, data_dir),
-        loyalty_kpis(spark, data_dir),
-    )
+    return reports.executive_kpis(_customers_clean(spark, data_dir), _products_clean(spark, data_dir), _lines(spark, data_dir))
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

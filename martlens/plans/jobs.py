@@ -3,8 +3,6 @@ upload profiling and file-format round trips."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,7 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from martlens.functions.ranking import global_row_number, top_k
+from martlens.functions.columns import null_if_not_finite
+from martlens.functions.ranking import ensure_checkpoint_dir, top_k, top_k_per_group
 from martlens.operators import cleaning, features, profile
 from martlens.sources import files, uploads
 from martlens.sources.schemas import SCHEMAS
@@ -150,11 +149,93 @@ def round_trip_job(spark: SparkSession, raw: RetailTables, folder: str, fmt: str
 
 def upload_cells(landing: DataFrame) -> DataFrame:
     """All parsed cells of the landing folder as (file_id, row_key,
-    column_name, value), CSV and text rows keyed by their row number."""
+    column_index, column_name, value).  CSV and text rows are keyed by their
+    row number; JSON columns have no order, so their index is 0."""
     csv_txt = uploads.scan_mixed_csv(landing).unionByName(uploads.scan_text(landing)).select(
-        "file_id", F.col("row_number").cast("string").alias("row_key"), "column_name", "value"
+        "file_id", F.col("row_number").cast("string").alias("row_key"), "column_index", "column_name", "value"
+    )
+    return csv_txt.unionByName(uploads.scan_json_document(landing).withColumn("column_index", F.lit(0)))
+
+
+def upload_profiles(cells: DataFrame) -> DataFrame:
+    """One row per parsed file: its size and the profiles of its columns.
+
+    ``columns`` holds types, missing values and statistics; ``preview`` the
+    first ten rows; ``financial`` the money columns; ``text`` the most
+    frequent values of the first three text columns.  A column whose values
+    all parse as numbers is numeric; infinities and NaN count as missing.
+    Groups are columns of one file, so the size of an upload bounds them.
+    """
+    column = ["file_id", "column_index", "column_name"]
+    numeric = F.col("is_numeric")
+    kinds = profile.profile_normalize(cells, column).select(*column, "is_numeric")
+    number = F.when(numeric, null_if_not_finite(F.col("value").try_cast("double")))
+    values = cells.join(kinds, column).withColumn("number", number)
+    values = values.withColumn("value", F.when(~numeric | F.col("number").isNotNull(), F.col("value")))
+    rows = cells.groupBy("file_id").agg(F.countDistinct("row_key").alias("n_rows"))
+    stats = values.groupBy(*column, "is_numeric").agg(
+        F.count("value").alias("count"),
+        F.countDistinct("value").alias("distinct"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("logical_bytes"),
+        F.coalesce(F.avg(F.char_length("value")), F.lit(0.0)).alias("mean_length"),
+        F.sum("number").alias("total"),
+        F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("std"),
+        F.min("number").alias("min"),
+        F.percentile("number", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.max("number").alias("max"),
+    )
+    frequent = values.where(~numeric & F.col("value").isNotNull()).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("count"))
+    frequent = top_k_per_group(frequent, column, [F.desc("count"), F.asc("value")], 5)
+    frequent = frequent.groupBy(*column).agg(F.sort_array(F.collect_list(F.struct("rank", "value", "count"))).alias("top_values"))
+    position = F.row_number().over(Window.partitionBy("file_id").orderBy("column_index", "column_name"))
+    text = lambda c: F.when(~numeric, F.col(c))
+    columns = stats.join(frequent, column, "left").join(rows, "file_id").select(
+        "file_id",
+        "n_rows",
+        F.struct(
+            position.alias("position"),
+            "column_name",
+            F.when(numeric, "double").otherwise("string").alias("data_type"),
+            F.col("n_rows").alias("rows"),
+            (F.col("n_rows") - F.col("count")).alias("nulls"),
+            "logical_bytes",
+            "count",
+            "mean",
+            F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+            "min",
+            F.col("q")[0].alias("q25"),
+            F.col("q")[1].alias("q50"),
+            F.col("q")[2].alias("q75"),
+            "max",
+            text("distinct").alias("unique"),
+            F.get("top_values", F.lit(0))["value"].alias("top"),
+            F.get("top_values", F.lit(0))["count"].alias("freq"),
+        ).alias("column"),
+        F.when(
+            numeric & (F.col("count") > 0) & profile.is_money_name(F.col("column_name")),
+            F.struct("column_name", "total", "mean", "max", "min"),
+        ).alias("money"),
+        F.when(
+            ~numeric, F.struct(position.alias("position"), "column_name", F.col("distinct").alias("distinct_values"), "mean_length", "top_values")
+        ).alias("text"),
+    )
+    profiles = columns.groupBy("file_id", "n_rows").agg(
+        F.count(F.lit(1)).cast("int").alias("n_columns"),
+        F.sort_array(F.collect_list("column")).alias("columns"),
+        F.sort_array(F.collect_list("money")).alias("financial"),
+        F.slice(F.sort_array(F.collect_list("text")), 1, 3).alias("text"),
     )
-    return csv_txt.unionByName(uploads.scan_json_document(landing))
+    some_total = F.exists("financial", lambda m: m["total"] != 0)
+    profiles = profiles.withColumn("financial", F.when(some_total, F.col("financial")).otherwise(F.slice("financial", 1, 0)))
+
+    order = [F.col("row_key").try_cast("long").asc_nulls_last(), F.col("row_key")]
+    first = values.withColumn("row", F.dense_rank().over(Window.partitionBy("file_id").orderBy(*order))).where("row <= 10")
+    shown = F.struct("column_index", "column_name", F.coalesce("value", F.lit("N/A")).alias("value"))
+    preview = first.groupBy("file_id", "row").agg(F.sort_array(F.collect_list(shown)).alias("cells"))
+    named = F.transform("cells", lambda c: F.struct(c["column_name"].alias("column_name"), c["value"].alias("value")))
+    preview = preview.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("row", named.alias("cells")))).alias("preview"))
+    return profiles.join(preview, "file_id")
 
 
 def upload_profiling_job(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
@@ -162,61 +243,27 @@ def upload_profiling_job(spark: SparkSession, landing: DataFrame, out_dir: str)
     ``<stem>_analysis.json`` report per parsed file to the landing folder
     (written as ``out_dir/uploaded_files``).  Files that fail are reported
     with status 'failed' and never stop the job."""
+    ensure_checkpoint_dir(spark)
     data = uploads.data_files(landing)
-    cells = upload_cells(landing)
-    shape = cells.groupBy("file_id").agg(
-        F.countDistinct("row_key").alias("n_rows"), F.countDistinct("column_name").cast("int").alias("n_columns")
-    )
-    status = data.join(shape, "file_id", "left").select(
+    # Every file is parsed once, and every profile reads the stored cells.
+    profiles = upload_profiles(upload_cells(landing).checkpoint()).checkpoint()
+    status = data.join(profiles.select("file_id", "n_rows", "n_columns"), "file_id", "left").select(
         "file_id",
         "file_name",
         F.when(F.col("n_rows").isNotNull(), "parsed").when(F.col("extension") == "xlsx", "unsupported").otherwise("failed").alias("status"),
         "n_rows",
         "n_columns",
     )
-    normal = profile.profile_normalize(cells)
-    number = F.when(F.col("is_numeric") & ~F.col("value").rlike(profile.NON_FINITE_PATTERN), F.col("value").try_cast("double"))
-    normalised = cells.join(normal, ["file_id", "column_name"]).withColumn("number", number)
-    stats = normalised.withColumn("value", F.when(~F.col("is_numeric") | F.col("number").isNotNull(), F.col("value"))).groupBy("file_id", "column_name", "is_numeric").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count("value").alias("count"),
-        F.countDistinct("value").alias("unique"),
-        F.avg("number").alias("mean"),
-        F.min("number").alias("min"),
-        F.max("number").alias("max"),
-        F.sum("number").alias("total"),
-    )
-    money = F.lower("column_name").rlike("|".join(profile.MONEY_WORDS))
-    per_file = stats.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.struct("column_name", "is_numeric", "count", "nulls", "unique", "mean", "min", "max"))).alias("columns"),
-        F.collect_list(F.when(F.col("is_numeric") & money, F.struct("column_name", "total", "mean", "max", "min"))).alias("financial_metrics"),
-    )
-    preview_rows = cells.withColumn("_rk", F.dense_rank().over(Window.partitionBy("file_id").orderBy(F.col("row_key").try_cast("long").asc_nulls_last(), "row_key")))
-    preview = (
-        preview_rows.where(F.col("_rk") <= 10)
-        .groupBy("file_id", "_rk")
-        .agg(F.sort_array(F.collect_list(F.struct("column_name", F.coalesce("value", F.lit("N/A")).alias("value")))).alias("row"))
-        .groupBy("file_id")
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct("_rk", "row"))), lambda s: s["row"]).alias("head"))
-    )
-    reports = (
-        status.where(F.col("status") == "parsed")
-        .join(per_file, "file_id")
-        .join(preview, "file_id", "left")
-        .join(data.select("file_id", "folder"), "file_id")
-        .select(
-            "file_id",
-            F.concat("folder", F.regexp_replace("file_name", r"\.[^.]*$", ""), F.lit(uploads.REPORT_SUFFIX)).alias("path"),
-            F.to_json(F.struct("file_name", F.struct("n_rows", "n_columns").alias("shape"), "columns", "head", "financial_metrics")).alias("_doc"),
-        )
+    document = F.struct(
+        "file_name", F.struct("n_rows", "n_columns").alias("shape"), "columns", "preview", "financial", "text"
     )
-    max_id = landing.agg(F.coalesce(F.max("file_id"), F.lit(0)).alias("_max"))
-    numbered = global_row_number(reports, [F.col("file_id")], out_col="_number")
-    new_rows = numbered.crossJoin(F.broadcast(max_id)).select(
-        (F.col("_max") + F.col("_number")).alias("file_id"),
-        "path",
+    # File ids are unique, so shifting them past the largest gives new ones.
+    ids = landing.agg((F.max("file_id") - F.min("file_id") + 1).alias("shift"))
+    reports = data.join(profiles, "file_id").crossJoin(F.broadcast(ids)).select(
+        (F.col("file_id") + F.col("shift")).alias("file_id"),
+        F.concat("folder", F.regexp_replace("file_name", r"\.[^.]*$", ""), F.lit(uploads.REPORT_SUFFIX)).alias("path"),
         F.localtimestamp().cast("timestamp_ntz").alias("modified_at"),
-        F.encode("_doc", "UTF-8").alias("content"),
+        F.encode(F.to_json(document, {"ignoreNullFields": "false"}), "UTF-8").alias("content"),
     )
-    files.publish(spark, {"uploaded_files": landing.unionByName(new_rows)}, out_dir, "parquet")
+    files.publish(spark, {"uploaded_files": landing.unionByName(reports)}, out_dir, "parquet")
     return status
