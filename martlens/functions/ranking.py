@@ -167,6 +167,13 @@ def approx_percentiles(df: DataFrame, column: ColumnOrName, probs: Sequence[floa
     )
 
 
+def in_fixed_order(df: DataFrame, key: str) -> DataFrame:
+    """The same partitions and row order whatever produced ``df``, so that a
+    seeded model fit repeats.  ``key`` must be unique."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
 def seeded_unit(seed: int, *cols: ColumnOrName) -> Column:
     """Deterministic pseudo-random number in [0, 1) from ``cols`` and
     ``seed``; it depends on values only, never on partitioning or order."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.columns import DEFAULT_AS_OF, as_of_literal
-from martlens.functions.ranking import ensure_checkpoint_dir, global_row_number, seeded_unit, top_k_per_group
+from martlens.functions.ranking import ensure_checkpoint_dir, global_row_number, in_fixed_order, seeded_unit, top_k_per_group
 from martlens.operators.cleaning import CLEAN_CUSTOMERS_SQL
 from martlens.operators.features import CUSTOMER_FEATURES_SQL, CUSTOMER_RULE_SEGMENTS_SQL, customer_features
 from martlens.operators.sql_fragments import VALID_LINES
@@ -107,10 +107,17 @@ def als_train(train: DataFrame, rank: int = 50, max_iter: int = 20, reg_param: f
     return als.fit(train)
 
 
-def als_recommend(model: ALSModel, ids: DataFrame, n: int = 10) -> DataFrame:
+def als_recommend(model: ALSModel, ids: DataFrame, n: int = 10, customers: DataFrame | None = None) -> DataFrame:
     """Top-n products per training customer by predicted rating, mapped
-    back to ids; ties by product id."""
-    recs = model.recommendForAllUsers(n).select(
+    back to ids; ties by product id.  With ``customers`` only theirs are
+    computed."""
+    if customers is None:
+        lists = model.recommendForAllUsers(n)
+    else:
+        wanted = customers.select(F.col("customer_id").alias("id")).distinct()
+        asked = ids.where(F.col("kind") == "customer").join(wanted, "id", "left_semi")
+        lists = model.recommendForUserSubset(asked.select(F.col("index").alias("customer_index")), n)
+    recs = lists.select(
         "customer_index", F.posexplode("recommendations").alias("_pos", "_rec")
     ).select("customer_index", F.col("_rec.product_index").alias("product_index"), F.col("_rec.rating").alias("predicted_rating"))
     cust = ids.where(F.col("kind") == "customer").select(F.col("index").alias("customer_index"), F.col("id").alias("customer_id"))
@@ -145,13 +152,23 @@ def segment_inputs(features: DataFrame, customers_clean: DataFrame) -> DataFrame
 def kmeans_fit(inputs: DataFrame, k: int = 5, seed: int = 42) -> PipelineModel:
     """Unscaled K-Means (squared Euclidean) on the six segment features."""
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(inputs)
+    return Pipeline(stages=[assembler, KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(
+        in_fixed_order(inputs, "customer_id")
+    )
 
 
 def kmeans_segments(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     return model.transform(inputs).select("customer_id", F.col("cluster").cast("int").alias("cluster"))
 
 
+def purchase_inputs(features: DataFrame, customers_clean: DataFrame) -> DataFrame:
+    """The six purchase features per cleaned customer, nulls as 0."""
+    joined = features.join(customers_clean.select("customer_id", "age"), "customer_id", "left")
+    types = {"age": "int", "total_transactions": "bigint", "avg_order_value": "double", "recency_days": "int"}
+    types |= {"unique_products": "bigint", "customer_lifetime_days": "int"}
+    return joined.select("customer_id", *(F.coalesce(F.col(c), F.lit(0)).cast(types[c]).alias(c) for c in PURCHASE_FEATURES))
+
+
 def purchase_training_set(
     customers_clean: DataFrame, lines: DataFrame, as_of: _dt.datetime | None = None, horizon_days: int = 30
 ) -> DataFrame:
@@ -163,20 +180,9 @@ def purchase_training_set(
     before = lines.where(F.col("timestamp") < cut)
     feats = customer_features(customers_clean, before, as_of=cutoff)
     future = lines.where((F.col("timestamp") >= cut) & (F.col("timestamp") < end)).select("customer_id").distinct()
-    labelled = (
-        feats.join(customers_clean.select("customer_id", "age"), "customer_id", "left")
-        .join(future.withColumn("will_purchase", F.lit(1)), "customer_id", "left")
-    )
-    return labelled.select(
-        "customer_id",
-        F.coalesce("age", F.lit(0)).cast("int").alias("age"),
-        F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions"),
-        F.coalesce("avg_order_value", F.lit(0.0)).alias("avg_order_value"),
-        F.coalesce("recency_days", F.lit(0)).cast("int").alias("recency_days"),
-        F.coalesce("unique_products", F.lit(0)).cast("bigint").alias("unique_products"),
-        F.coalesce("customer_lifetime_days", F.lit(0)).cast("int").alias("customer_lifetime_days"),
-        F.coalesce("will_purchase", F.lit(0)).cast("int").alias("will_purchase"),
-    )
+    bought = F.coalesce("will_purchase", F.lit(0)).cast("int").alias("will_purchase")
+    labelled = purchase_inputs(feats, customers_clean).join(future.withColumn("will_purchase", F.lit(1)), "customer_id", "left")
+    return labelled.select("customer_id", *PURCHASE_FEATURES, bought)
 
 
 def customer_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -202,6 +208,13 @@ def purchase_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def purchase_chances(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+    """Probability and prediction for customers whose purchases are not known yet."""
+    return model.transform(inputs).select(
+        "customer_id", vector_to_array("probability")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction")
+    )
+
+
 def accuracy(predictions: DataFrame, label: str = "will_purchase", prediction: str = "prediction") -> DataFrame:
     """One row: rows, correct and accuracy."""
     return predictions.agg(

@@ -97,12 +97,15 @@ def history_order() -> list:
     ]
 
 
-def customer_history(lines: DataFrame, limit: int = 50) -> DataFrame:
-    """Each customer's most recent valid lines, newest first.
+def customer_history(lines: DataFrame, limit: int = 50, customers: DataFrame | None = None) -> DataFrame:
+    """Each customer's most recent valid lines, newest first; with
+    ``customers`` only theirs.
 
     The ranking filter becomes a partial WindowGroupLimit before the shuffle,
     so a customer with a large share of all lines sends at most ``limit``
     rows per map partition."""
+    if customers is not None:
+        lines = lines.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     ranked = top_k_per_group(lines, ["customer_id"], history_order(), limit)
     return ranked.select(
         "customer_id", "rank", "transaction_id", "product_id", "category", "quantity", "price", "timestamp", "ingested_at"

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from martlens.functions.ranking import ensure_checkpoint_dir
 
 from martlens.operators import baskets as basket_ops
-from martlens.operators import cleaning, cohorts, features, lookup, ml, profile, recommend, reports, rfm, similarity, topk
+from martlens.operators import cleaning, cohorts, features, lifetime, lookup, ml, profile, recommend, reports, rfm, similarity, topk
 from martlens.plans import jobs as batch_jobs
-from martlens.plans import model_training
+from martlens.plans import evaluation, model_training, scoring
 from martlens.sources import uploads
+from martlens.streaming import feed
 from martlens.streaming import jobs as stream_jobs
 from martlens.sources.tables import RetailTables, read_table
 
@@ -274,6 +275,10 @@ def top_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.top_product_pairs(_products_clean(spark, data_dir), _lines(spark, data_dir))
 
 
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.association_rules(_lines(spark, data_dir))
+
+
 def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.user_item_matrix(_lines(spark, data_dir))
 
@@ -410,6 +415,21 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_training.save_models_under(spark, data_dir, base)
 
 
+def score_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the models, then score every customer from what was saved."""
+    models = _run_folder(spark, "models")
+    model_training.save_models_under(spark, data_dir, models)
+    return scoring.score_customers(spark, models, _customers_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def recommender_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.evaluate_recommenders(_products_clean(spark, data_dir), _lines(spark, data_dir))
+
+
+def lifetime_value_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifetime.lifetime_value(_customers_clean(spark, data_dir), _lines(spark, data_dir))
+
+
 def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_recommender(spark, data_dir)
     cf = ml.als_recommend(fit.model, fit.ids, 20)
@@ -490,6 +510,21 @@ def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.trending_from_sink(spark, sink, _products_clean(spark, data_dir))
 
 
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines accepted from the feed; rejects are stored beside them."""
+    out, checkpoint = _stream_folders(spark, "ingest")
+    stream = stream_jobs.transaction_stream(spark, f"{data_dir}/transactions.parquet*")
+    feed.start_ingest_stream(stream, out, checkpoint).awaitTermination()
+    return spark.read.parquet(f"{out}/accepted").drop("epoch")
+
+
+def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "recommendations")
+    stream = stream_jobs.transaction_stream(spark, f"{data_dir}/transactions.parquet*")
+    feed.start_recommendation_stream(stream, out, checkpoint).awaitTermination()
+    return feed.latest_recommendations(spark, out)
+
+
 # Jobs ----------------------------------------------------------------------
 
 def _run_folder(spark: SparkSession, name: str) -> str:
