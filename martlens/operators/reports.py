@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.columns import as_of_literal
 from martlens.functions.ranking import exact_percentiles, top_k
-from martlens.operators.sql_fragments import CLEAN_CUSTOMERS, CLEAN_PRODUCTS, VALID_LINES
+from martlens.operators.sql_fragments import CLEAN_CUSTOMERS, VALID_LINES
 
 
 def _pct(num, den):

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martlens.operators import baskets, cleaning, lifetime, ml, recommend, similarity, topk
+from martlens.operators import baskets, lifetime, ml, recommend, similarity, topk
 from martlens.plans import datasets, jobs, model_training, scoring
 from martlens.sources import files
 
