@@ -19,6 +19,8 @@ from martlens.llm.storage import SPACES, bound, saved, text_key
 
 GAP = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]+"
+#: Distinct words are counted within runs of so many, as any long text repeats words.
+RUN_WORDS = 400
 
 #: Rule: a figure, up to where it votes good (if ever), and from where it votes bad.
 #: Otherwise, and on documents without words, it abstains.  Most rules know one
@@ -27,7 +29,7 @@ RULES = {
     "symbols": ("try_divide(n_symbols, n_words)", None, 0.15),
     "other_than_letters": ("1 - try_divide(n_letters, word_chars)", 0.10, 0.30),
     "repeated_windows": ("try_divide(n_repeat_words, n_words)", None, 0.30),
-    "repeated_words": ("1 - try_divide(n_distinct, least(n_words, 400))", 0.50, 0.75),
+    "repeated_words": ("1 - try_divide(n_distinct, n_words)", 0.50, 0.75),
     # Among a handful of lines one repetition is no fault.
     "repeated_lines": ("try_divide(n_dup_lines, n_lines + 5)", None, 0.30),
     "capitals": ("try_divide(n_capitals, n_letters)", None, 0.40),
@@ -36,6 +38,12 @@ RULES = {
 }
 
 
+def distinct_in_runs(words: Column, size: int = RUN_WORDS) -> Column:
+    """Distinct words of each run of ``size`` words, summed over the whole text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(size))
+    return F.aggregate(starts, F.lit(0).cast("long"), lambda n, i: n + F.size(F.array_distinct(F.slice(words, i, size))))
+
+
 def repeated_window_words(words: Column, size: int = 3) -> Column:
     """Words in windows of ``size`` words that stand twice or more in the text."""
 
@@ -79,7 +87,7 @@ def figures(documents: DataFrame) -> DataFrame:
                 lambda w: F.struct(
                     F.size(w).cast("long").alias("n_words"),
                     F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-                    F.size(F.array_distinct(F.slice(w, 1, 400))).cast("long").alias("n_distinct"),
+                    distinct_in_runs(w).alias("n_distinct"),
                     repeated_window_words(w).alias("n_repeat_words"),
                 ),
             ).alias("words"),

@@ -40,6 +40,16 @@ def test_figures_equal_brute_force(docs):
     assert sorted(got, key=str) == sorted([(i, *brute(t)) for i, t in rows], key=str)
 
 
+def test_every_word_counts_as_repeated_or_not(docs):
+    rng = random.Random(3)
+    varied = lambda n: [f"w{i}" for i in range(n)]
+    salad = lambda n: [rng.choice("abcdefgh") for _ in range(n)]
+    texts = [varied(400) + salad(3000), salad(400) + varied(3000), varied(400), varied(401), salad(950), []]
+    got = {r.doc_id: (r.n_distinct, r.vote_repeated_words) for r in judged(docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    distinct = [sum(len(set(t[i : i + 400])) for i in range(0, len(t), 400)) for t in texts]
+    assert got == dict(enumerate(zip(distinct, [-1, 1, 1, 1, -1, 0])))
+
+
 def test_prose_stays_and_junk_goes(docs):
     good, bad, odd = corpus()
     table = docs(good + bad + odd).selectExpr("*", "1 as n_words", "2 as kept")
