@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.workers import ship_package
 from martlens.llm.storage import saved
-from martlens.llm.tokens import Encoder, read_ranks
+from martlens.llm.tokens import Encoder, read_added, read_ranks
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -117,14 +117,14 @@ def tokenised(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     ``ids`` adds the token ids themselves.
     """
     ship_package(documents.sparkSession)
-    ranks = read_ranks(tokenizer)
-    key = hash(frozenset(ranks.items()))
+    ranks, added = read_ranks(tokenizer), read_added(tokenizer)
+    key = hash((frozenset(ranks.items()), frozenset(added.items())))
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = _encoders.get(key) or _encoders.setdefault(key, Encoder(ranks))
+        encoder = _encoders.get(key) or _encoders.setdefault(key, Encoder(ranks, added))
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

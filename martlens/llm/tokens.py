@@ -8,6 +8,7 @@ encoding every text anew.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 
 #: How byte-level BPE cuts a text before it merges bytes.
@@ -27,12 +28,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in word): i for word, i in described["model"]["vocab"].items() if word not in special}
 
 
+def read_added(path: str) -> dict[str, int]:
+    """The file's added tokens, such as ``<|endoftext|>``, which stand for one id wherever a text holds them."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens", ())
+    for token in added:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in added}
+
+
 class Encoder(dict):
     """Maps a word, without the blank before it, to its packed ids."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
+        self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
+        # Of added tokens that begin at the same place the longest counts.
+        self.cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -47,6 +61,14 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
+        out, at = [], 0
+        for token in self.cut.finditer(text) if self.cut else ():
+            out += [self.plain(text[at : token.start()]), self.added[token[0]]]
+            at = token.end()
+        return b"".join([*out, self.plain(text[at:])]) if out else self.plain(text)
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         first, *words = text.split(" ")
         if "" in words:  # blanks in a row belong together
             return self.packed(text)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from martlens.llm.packing import packed, plan
-from martlens.llm.tokens import Encoder, read_ranks
+from martlens.llm.tokens import Encoder, read_added, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -22,12 +22,11 @@ def library(path):
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
     return lambda text: found.encode(text, add_special_tokens=False).ids
 
 
 def test_ids_equal_the_library(tokenizer):
-    rng, encode, own = random.Random(4), library(tokenizer), Encoder(read_ranks(tokenizer))
+    rng, encode, own = random.Random(4), library(tokenizer), Encoder(read_ranks(tokenizer), read_added(tokenizer))
     parts = [" ", "  ", "\n", "\t", "a", "The", "don't", "'s", "ñé", "12", "!!", "\xa0", "漢字", "\r\n", "🙂", "<|endoftext|>", "\x00"]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
@@ -37,7 +36,7 @@ def test_ids_equal_the_library(tokenizer):
 def test_documents_come_back_whole(docs, tokenizer):
     rng, encode = random.Random(8), library(tokenizer)
     rows = [(i, " ".join(rng.choice(["the", "of", "Ñandú", "x9"]) for _ in range(rng.choice([5, 100, 700, 3000])))) for i in range(60)]
-    rows += [(100, None), (101, ""), (None, "a b"), (1, rows[1][1]), (102, "  a  b \n ")]
+    rows += [(100, None), (101, ""), (None, "a b"), (1, rows[1][1]), (102, "  a  b \n "), (103, "one <|endoftext|> two<|endoftext|><|endoftext|>")]
     found = packed(docs(rows), tokenizer, ids=True).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
     for r in found:
