@@ -29,15 +29,28 @@ from martlens.llm.storage import saved, text_key
 
 PERCENT = 85
 SHINGLE_WORDS = 5
-#: A pair at the threshold shares a node of depth d with probability 0.85 ^ d in each tree.
-TREES, LEVELS = 10, 6
+LEVELS = 6
+#: At most this share of pairs at the threshold may part in every tree.
+MISSED = 0.001
+#: Minwise tokens of a set, or more if the trees need more.
 HASHES = 64
 NODE = 1000
 
 SKETCH_SCHEMA = "doc_id long, text_key long, n_shingles long, f1 long, f2 long, signature array<int>"
 
 
-def sketches(documents: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
+def tree_count(percent: float, levels: int = LEVELS, missed: float = MISSED) -> int:
+    """How many trees keep a pair at the threshold together in one of them, but for a share ``missed``.
+
+    Such a pair agrees on a token with probability ``percent`` / 100, and so
+    stays together down to the last level of a tree with that to the power of
+    ``levels``.
+    """
+    together = (percent / 100) ** levels
+    return 1 if together >= 1 else math.ceil(math.log(missed) / math.log1p(-together))
+
+
+def sketches(documents: DataFrame, n: int = SHINGLE_WORDS, n_hashes: int = HASHES) -> DataFrame:
     """Size, fingerprint and minwise tokens of each text's set.
 
     The fingerprint sums the set's hashes, so equal sets agree on it.
@@ -46,7 +59,7 @@ def sketches(documents: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
     is_word = non_space_bytes()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+        factors = mixed(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1)
         for block in text_blocks(batches, limit=1 << 20):
             hashes, docs = shingles(words(block, is_word), n)
             rows = len(block.bounds) - 1
@@ -56,10 +69,10 @@ def sketches(documents: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
             owner, value = (pairs & np.uint64(0xFFFF)).astype(np.int64), mixed(pairs >> np.uint64(16))
             sums = [np.bincount(owner, (value >> np.uint64(s)) & np.uint64(0xFFFFFFFF), rows).astype(np.int64) for s in (0, 32)]
             heads = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]][: len(docs)])
-            least = np.zeros((rows, HASHES), np.uint32)
+            least = np.zeros((rows, n_hashes), np.uint32)
             for k, factor in enumerate(factors if len(heads) else ()):
                 least[docs[heads], k] = np.minimum.reduceat((hashes * factor) >> np.uint64(32), heads)
-            signature = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * HASHES, pa.int32()), pa.array(least.view(np.int32).ravel()))
+            signature = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * n_hashes, pa.int32()), pa.array(least.view(np.int32).ravel()))
             columns = [block.rows.column(0), block.rows.column(2), *map(pa.array, (np.bincount(owner, minlength=rows), *sums)), signature]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "f1", "f2", "signature"])
 
@@ -114,7 +127,7 @@ def _nodes(sets: DataFrame, trees: int, levels: int, limit: int) -> tuple[DataFr
     raise ValueError("levels must be at least 1")
 
 
-def _closest(small: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+def _closest(small: DataFrame, sets: DataFrame, least: int, n_hashes: int) -> DataFrame:
     """Each member's closest partner in its node, if they agree on ``least`` minwise tokens."""
     ship_package(small.sparkSession)
 
@@ -122,7 +135,7 @@ def _closest(small: DataFrame, sets: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             column, out = batch.column("members"), [np.zeros((0, 2), np.int64)]
             member = column.flatten()
-            vertex, signature = member.field(0).to_numpy(), member.field(1).flatten().to_numpy().reshape(-1, HASHES)
+            vertex, signature = member.field(0).to_numpy(), member.field(1).flatten().to_numpy().reshape(-1, n_hashes)
             ends = np.cumsum(column.value_lengths().to_numpy())
             for i, j in zip(np.r_[0, ends], ends):
                 step = max(1, 100_000 // (j - i))
@@ -243,7 +256,7 @@ def near_duplicates(
     documents: DataFrame,
     percent: int = PERCENT,
     shingle_words: int = SHINGLE_WORDS,
-    trees: int = TREES,
+    trees: int | None = None,
     levels: int = LEVELS,
     node: int = NODE,
 ) -> DataFrame:
@@ -253,11 +266,12 @@ def near_duplicates(
     their union.  Returns ``doc_id``, ``text_key``, ``n_shingles``, ``group``
     (null for texts without words, which link with nothing) and
     ``component_id``, the smallest id in the group; one row for each input
-    row.  A text of fewer words than a shingle is one shingle.
+    row.  A text of fewer words than a shingle is one shingle.  Without
+    ``trees`` there are as many as ``tree_count`` says.
     """
-    if trees * levels > HASHES:
-        raise ValueError(f"trees * levels must be at most {HASHES}")
-    rows = saved(sketches(documents, shingle_words), "sketches")
+    trees = trees or tree_count(percent, levels)
+    n_hashes = max(HASHES, trees * levels)
+    rows = saved(sketches(documents, shingle_words, n_hashes), "sketches")
     keys = ["n_shingles", "f1", "f2"]
     sets = rows.where("n_shingles > 0").groupBy(*keys).agg(
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.min("doc_id").alias("smallest"), F.min("signature").alias("signature")
@@ -266,8 +280,8 @@ def near_duplicates(
     small, large = _nodes(sets, trees, levels, node)
 
     # First each set's closest partner in each small node, and one partner for all in a large one.
-    least = math.floor(HASHES * (percent / 100 - 3 * math.sqrt(percent / 100 * (1 - percent / 100) / HASHES)))
-    pairs = _closest(small, sets, least)
+    least = math.floor(n_hashes * (percent / 100 - 3 * math.sqrt(percent / 100 * (1 - percent / 100) / n_hashes)))
+    pairs = _closest(small, sets, least, n_hashes)
     crowd = large.where("vertex != first").select(F.col("first").alias("a"), F.col("vertex").alias("b"))
     pairs = saved(pairs.unionByName(crowd).distinct(), "pairs")
     suspects = pairs.select(F.col("a").alias("vertex")).unionByName(pairs.select(F.col("b").alias("vertex"))).distinct()

@@ -1,7 +1,7 @@
 import random
 import re
 
-from martlens.llm.near_dedup import components, near_duplicates, without_near_duplicates
+from martlens.llm.near_dedup import components, near_duplicates, tree_count, without_near_duplicates
 
 
 def shingle_set(text):
@@ -57,6 +57,24 @@ def test_large_nodes_give_the_same_groups(docs):
     assert sorted(got, key=str) == sorted(brute(rows), key=str)
 
 
+def test_outliers_at_the_threshold_stay_with_their_crowd(docs):
+    # Each outlier shares exactly 160 of 200 shingles with the crowd's first text,
+    # and less than the threshold with all other texts.
+    base = [f"w{i}" for i in range(184)]
+    crowd = [base] + [[*base[:i], f"c{i}-{k}", *base[i + 1 :]] for i in range(150, 180) for k in range(5)]
+    outliers = [[*base[:i], *(f"o{i}-{k}" for k in range(16)), *base[i + 16 :]] for i in range(4, 128)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(crowd + outliers)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs(rows), percent=80, node=20).collect()}
+    assert sum(found[i] != 0 for i in range(len(rows))) <= 1
+
+
+def test_trees_bound_what_is_missed():
+    for percent in (50, 80, 85, 99):
+        for levels in (2, 6):
+            assert (1 - (percent / 100) ** levels) ** tree_count(percent, levels) <= 0.001
+    assert tree_count(100) == 1
+
+
 def test_one_document_of_each_group_stays(docs):
     rows = corpus()
     table = docs(rows).selectExpr("*", "1 as vertex", "2 as kept_id")
