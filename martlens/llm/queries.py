@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm import (
+    byte_bpe,
     decontaminate,
     hmm,
     line_dedup,
@@ -117,3 +118,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model that has not seen a seventh of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return hmm.scored(read_table(spark, data_dir, "documents"), held_out)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = byte_bpe.decoded(byte_bpe.encoded(read_table(spark, data_dir, "documents"), ranks), ranks)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return found.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
