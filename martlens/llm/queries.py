@@ -11,6 +11,7 @@ from martlens.llm import (
     byte_bpe,
     decontaminate,
     hmm,
+    lexical_search,
     line_dedup,
     line_quality,
     near_dedup,
@@ -19,6 +20,7 @@ from martlens.llm import (
     secrets,
     url_filter,
     warc,
+    whitening,
 )
 from martlens.llm.storage import saved, shared_path
 from martlens.sources.tables import read_table
@@ -126,3 +128,25 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = byte_bpe.decoded(byte_bpe.encoded(read_table(spark, data_dir, "documents"), ranks), ranks)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return found.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.impact_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all, each scaled to unit variance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(embeddings)
+    found = whitening.whitened(embeddings, model)
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, model.explained.tolist() or [0.0])), F.col("place") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
