@@ -211,8 +211,10 @@ def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
     stored before the next, and whatever the number of documents, a task returns
     at most ``k`` for each query.
     """
-    spark, out = index.postings.sparkSession, None
+    spark, out, kind = index.postings.sparkSession, None, queries.schema["item_id"].dataType
     for block in phrase_blocks(queries, "item_id", "text"):
         found = saved(_search_block(index, block, k), "ranked")
         out = found if out is None else out.unionByName(found)
-    return spark.createDataFrame([], "item_id string, rank int, doc_id long, score long") if out is None else out
+    if out is None:
+        out = spark.createDataFrame([], "item_id string, rank int, doc_id long, score long")
+    return out.withColumn("item_id", F.col("item_id").cast(kind))
