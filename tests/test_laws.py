@@ -93,7 +93,7 @@ def test_cosine_matches_numpy_brute_force(spark, sf001):
         s = np.where(np.outer(norms, norms) > 0, (m @ m.T) / np.outer(norms, norms), 0.0)
     ids = pdf["product_id"].tolist()
     got = {}
-    for r in similarity.similar_by_cosine(content, block_rows=97).collect():
+    for r in similarity.similar_by_cosine(content).collect():
         got.setdefault(r["product_id"], []).append((r["rank"], r["similar_product_id"]))
     for i in range(0, len(ids), 37):
         r = np.round(s[i], 9)
