@@ -195,7 +195,8 @@ def purchase_forest_fit(train: DataFrame, trees: int = 100, seed: int = 42) -> P
     forest = RandomForestClassifier(
         numTrees=trees, seed=seed, labelCol="will_purchase", featuresCol="features", predictionCol="prediction"
     )
-    return Pipeline(stages=[assembler, forest]).fit(train.withColumn("will_purchase", F.col("will_purchase").cast("double")))
+    labelled = train.withColumn("will_purchase", F.col("will_purchase").cast("double"))
+    return Pipeline(stages=[assembler, forest]).fit(in_fixed_order(labelled, "customer_id"))
 
 
 def purchase_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:

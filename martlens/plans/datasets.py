@@ -346,10 +346,11 @@ class RecommenderFit:
 
 def fit_recommender(spark: SparkSession, data_dir: str) -> RecommenderFit:
     """Ratings, id indexes, the seeded split and ALS fitted on the train rows."""
-    ratings = interaction_ratings(spark, data_dir)
-    ids = ml.index_ids(ratings)
-    split = ml.with_indexes(ml.train_test_split(ratings), ids)
-    model = ml.als_train(split.where(F.col("split") == "train"))
+    ensure_checkpoint_dir(spark)
+    ratings = interaction_ratings(spark, data_dir).checkpoint()
+    ids = ml.index_ids(ratings).checkpoint()
+    split = ml.with_indexes(ml.train_test_split(ratings), ids).checkpoint()
+    model = model_training.recommender_model(split.where(F.col("split") == "train"))
     return RecommenderFit(model, ids, split)
 
 
@@ -378,8 +379,10 @@ def _segment_inputs(spark, data_dir) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = _segment_inputs(spark, data_dir)
-    return ml.kmeans_segments(ml.kmeans_fit(inputs), inputs)
+    """Clusters of all customers; the model is kept for ``save_models``."""
+    ensure_checkpoint_dir(spark)
+    inputs = _segment_inputs(spark, data_dir).checkpoint()
+    return ml.kmeans_segments(model_training.segment_model(inputs), inputs)
 
 
 def purchase_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,8 +390,10 @@ def purchase_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ml.customer_split(purchase_training_set(spark, data_dir))
-    model = ml.purchase_forest_fit(rows.where(F.col("split") == "train"))
+    """Chances of the held-out customers; the forest is kept for ``save_models``."""
+    ensure_checkpoint_dir(spark)
+    rows = ml.customer_split(purchase_training_set(spark, data_dir)).checkpoint()
+    model = model_training.purchase_model(rows.where(F.col("split") == "train"))
     return ml.purchase_predictions(model, rows.where(F.col("split") == "test"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from martlens.functions.columns import null_if_not_finite
-from martlens.functions.ranking import ensure_checkpoint_dir, top_k, top_k_per_group
+from martlens.functions.ranking import ensure_checkpoint_dir, first_per_key, top_k, top_k_per_group
 from martlens.operators import cleaning, features, profile
 from martlens.sources import files, uploads
 from martlens.sources.schemas import SCHEMAS
@@ -241,7 +241,7 @@ def upload_profiles(cells: DataFrame) -> DataFrame:
 def upload_profiling_job(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
     """Parse every data file, profile it and add one
     ``<stem>_analysis.json`` report per parsed file to the landing folder
-    (written as ``out_dir/uploaded_files``).  Files that fail are reported
+    (written as ``out_dir/uploaded_files``), in place of an earlier one.  Files that fail are reported
     with status 'failed' and never stop the job."""
     ensure_checkpoint_dir(spark)
     data = uploads.data_files(landing)
@@ -265,5 +265,8 @@ def upload_profiling_job(spark: SparkSession, landing: DataFrame, out_dir: str)
         F.localtimestamp().cast("timestamp_ntz").alias("modified_at"),
         F.encode(F.to_json(document, {"ignoreNullFields": "false"}), "UTF-8").alias("content"),
     )
-    files.publish(spark, {"uploaded_files": landing.unionByName(reports)}, out_dir, "parquet")
+    # A new report replaces the one of the same name; of files that differ only in extension the last one's stays.
+    reports = first_per_key(reports, "path", [F.desc("file_id")]).checkpoint()
+    others = landing.join(reports.select("path"), "path", "left_anti")
+    files.publish(spark, {"uploaded_files": others.unionByName(reports)}, out_dir, "parquet")
     return status

@@ -102,6 +102,11 @@ def test_upload_profiling_writes_reports(spark, sf001):
             assert after[fid]
     report = spark.read.parquet(files.published(spark, out, "uploaded_files")).where(F.col("path").endswith("_analysis.json")).orderBy(F.desc("file_id")).first()
     assert "columns" in json.loads(bytes(report["content"]).decode("utf-8"))
+    # Profiling what the first run published replaces its reports.
+    first = spark.read.parquet(files.published(spark, out, "uploaded_files"))
+    jobs.upload_profiling_job(spark, first, out)
+    second = spark.read.parquet(files.published(spark, out, "uploaded_files"))
+    assert second.groupBy("path").count().where("count > 1").isEmpty() and second.count() == first.count()
 
 
 def test_dashboard_stream_resumes_after_stop(spark, sf001):

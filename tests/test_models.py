@@ -1,10 +1,11 @@
 """Invariants of the fitted models."""
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from martlens.operators import ml
-from martlens.plans import datasets
+from martlens.plans import datasets, model_store
 
 
 def test_kmeans_points_nearest_own_centre(spark, sf001):
@@ -37,3 +38,33 @@ def test_models_reload_identically(spark, sf001):
     rows = datasets.save_models(spark, sf001).collect()
     assert {r["name"] for r in rows} == {"als", "kmeans", "purchase_forest", "customer_index", "product_index"}
     assert all(r["reload_matches"] for r in rows)
+
+
+def test_saved_models_are_those_the_queries_fitted(spark, sf001, monkeypatch):
+    clusters = datasets.kmeans_segments(spark, sf001)
+    datasets.purchase_prediction(spark, sf001)
+    datasets.als_recommend(spark, sf001)
+
+    def unexpected(*args, **kwargs):
+        raise AssertionError("fitted again")
+
+    for fit in ("kmeans_fit", "purchase_forest_fit", "als_train"):
+        monkeypatch.setattr(ml, fit, unexpected)
+    assert all(r["reload_matches"] for r in datasets.save_models(spark, sf001).collect())
+    again = datasets.kmeans_segments(spark, sf001)
+    assert again.exceptAll(clusters).isEmpty()
+
+
+def test_a_model_is_fitted_anew_for_other_rows_or_settings(spark):
+    rows = spark.createDataFrame([(f"C{i}", *(float(i % 7 + j) for j in range(6))) for i in range(40)], ["customer_id", *ml.SEGMENT_FEATURES])
+    fitted = []
+
+    def fit(inputs, k):
+        fitted.append(k)
+        return ml.kmeans_fit(inputs, k)
+
+    def centres(inputs, k):
+        return model_store.kept("test", PipelineModel, inputs, {"k": k}, fit).stages[-1].clusterCenters()
+
+    assert len(centres(rows, 3)) == 3 and len(centres(rows.repartition(5), 3)) == 3 and fitted == [3]
+    assert len(centres(rows, 2)) == 2 and len(centres(rows.limit(30), 3)) == 3 and fitted == [3, 2, 3]
