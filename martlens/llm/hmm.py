@@ -2,9 +2,10 @@
 
 A latent state emits a word's class, and the class the word.  Each of the most
 frequent words is a class of its own; other words share one by their last two
-bytes, within which they have smoothed relative frequencies.  So the model's
-tables are bounded while word counts cover the whole vocabulary, and those are
-counted and looked up in shuffled ranges of word hashes.
+bytes, within which they have smoothed relative frequencies.  The number of
+classes grows with the square root of the vocabulary.  So the model's tables
+stay small while word counts cover all words, and those are counted and looked
+up in shuffled ranges of word hashes.
 
 Baum-Welch passes over all training texts sum expected counts by table cell;
 the forward recursion then gives each text's exact likelihood.
@@ -26,9 +27,10 @@ from martlens.llm.storage import saved
 
 STATES = 4
 ROUNDS = 6
+#: So many words at least have a class of their own, and twice the root of the number of distinct words.
 FREQUENT_WORDS = 2_000
 SUFFIXES = 512
-#: Training texts are cut into windows of so many tokens; scoring never cuts.
+#: Training passes through so many tokens of all texts at once; what texts carry over is exact.
 WINDOW = 64
 #: About how many entries of all blocks' vocabularies one range of hashes holds.
 RANGE_ENTRIES = 500_000
@@ -108,7 +110,8 @@ def counted(blocks: DataFrame) -> DataFrame:
         sums = np.bincount(which, counts, len(names)).astype(np.int64)
         sizes = np.array([len(x) // 8 for x in table.column("vocabulary").to_pylist()])
         own = np.split(sums[which], np.cumsum(sizes)[:-1])
-        top = np.argsort(-sums, kind="stable")[:FREQUENT_WORDS]
+        # Ranges share the frequent words by chance, so each names more than its part.
+        top = np.argsort(-sums, kind="stable")[: max(FREQUENT_WORDS, 8 * int(len(sums) ** 0.5))]
         top = top[sums[top] > 0]
         kind = suffixes[one]
         lists = [
@@ -133,8 +136,35 @@ def counted(blocks: DataFrame) -> DataFrame:
 SUMMARY = ["block", "part", "counts", "suffix_tokens", "suffix_words", "top", "top_tokens", "top_suffixes"]
 
 
+def _carried(model: Model, operators: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward message before each window and the backward message after it.
+
+    ``operators[w]`` takes a message through window w; a text's ``windows`` follow each other.
+    """
+    k = len(model.start)
+    first = np.cumsum(windows) - windows
+    order = np.argsort(-windows, kind="stable")
+    active = np.searchsorted(-windows[order], -np.arange(int(windows.max(initial=0))), "left")
+    before, after = np.empty((len(operators), k), np.float32), np.ones((len(operators), k), np.float32)
+    before[first] = model.start
+    for i in range(1, len(active)):
+        at = first[order[: active[i]]] + i
+        message = np.einsum("ni,nij->nj", before[at - 1], operators[at - 1])
+        before[at] = message / message.sum(axis=1, keepdims=True)
+    for i in range(len(active) - 1, 0, -1):
+        at = first[order[: active[i]]] + i
+        message = np.einsum("nij,nj->ni", operators[at], after[at])
+        after[at - 1] = message / message.sum(axis=1, keepdims=True)
+    return before, after
+
+
 def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of texts, each cut into windows."""
+    """Expected starts, moves and emissions of whole texts.
+
+    Texts are gone through in windows, all at once.  A first pass finds how
+    each window turns the message that enters it, whatever that is; so the
+    messages at its ends are those of the whole text.
+    """
     k, n_classes = model.emit.shape
     first = np.cumsum(lengths) - lengths
     pieces = -(-lengths // WINDOW)
@@ -146,26 +176,36 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> t
     steps = int(size.max(initial=0))
     emit = model.emit.T[classes].astype(np.float32)
     move = model.move.astype(np.float32)
-    ahead, state = np.empty((len(classes), k), np.float32), np.tile(model.start.astype(np.float32), (len(begin), 1))
+
+    operators = np.tile(np.eye(k, dtype=np.float32), (len(begin), 1, 1))
+    if (pieces > 1).any():
+        for t in range(steps):
+            now = (operators[: active[t]].reshape(-1, k) @ move).reshape(-1, k, k) * emit[begin[: active[t]] + t][:, None]
+            operators[: active[t]] = now / now.sum(axis=(1, 2), keepdims=True)
+    in_text = np.argsort(order, kind="stable")
+    before, after = (x[order] for x in _carried(model, operators[in_text], pieces))
+
+    ahead, state = np.empty((len(classes), k), np.float32), before
     for t in range(steps):
         at = begin[: active[t]] + t
         now = (state[: active[t]] @ move) * emit[at]
         state = now / now.sum(axis=1, keepdims=True)
         ahead[at] = state
-    moves, back, both = np.zeros((k, k)), np.ones((len(begin), k), np.float32), ahead.copy()
+    moves, back, both = np.zeros((k, k)), after, ahead.copy()
     for t in range(steps - 1, -1, -1):
         n = active[t]
         at, last = begin[:n] + t, back[:n]
         joint = ahead[at] * last
         joint /= joint.sum(axis=1, keepdims=True)
         both[at] = joint
-        after = emit[at] * last
-        previous = ahead[at - 1] if t else np.tile(model.start.astype(np.float32), (n, 1))
-        weight = 1 / np.einsum("ij,ij->i", previous @ move, after)
-        moves += (previous * weight[:, None]).T @ after * model.move
-        back[:n] = after @ move.T
+        following = emit[at] * last
+        previous = ahead[at - 1] if t else before
+        weight = 1 / np.einsum("ij,ij->i", previous @ move, following)
+        moves += (previous * weight[:, None]).T @ following * model.move
+        back[:n] = following @ move.T
         back[:n] /= back[:n].sum(axis=1, keepdims=True)
-    starts = model.start * back.sum(axis=0) / max(1e-9, (model.start * back.sum(axis=0)).sum()) * len(begin)
+    begins = model.start * back[in_text][np.cumsum(pieces) - pieces]
+    starts = (begins / begins.sum(axis=1, keepdims=True)).sum(axis=0)
     emitted = np.stack([np.bincount(classes, both[:, j], n_classes) for j in range(k)])
     return starts, moves, emitted
 
@@ -207,7 +247,7 @@ def train(texts: DataFrame, n_classes: int, states: int = STATES, rounds: int =
             sums = np.zeros((n_classes + states + 1, states))
             for batch in batches:
                 for row in range(batch.num_rows):
-                    lengths, classes = _array(batch, "lengths", row, np.int64), _array(batch, "classes", row, np.uint16)
+                    lengths, classes = _array(batch, "lengths", row, np.int64), _array(batch, "classes", row, np.int32)
                     kept = ~batch.column("held_out")[row].values.to_numpy(zero_copy_only=False)
                     classes, lengths = classes[np.repeat(kept, lengths)], lengths[kept]
                     if len(lengths):
@@ -244,7 +284,8 @@ def scored(documents: DataFrame, held_out: Column, states: int = STATES, rounds:
         by_suffix[:, i] = sums
     n_tokens, n_words = (int(x) for x in by_suffix.sum(axis=1))
     top = summary.select(F.explode(F.arrays_zip("top", "top_tokens", "top_suffixes")).alias("x")).select("x.*")
-    top = top.orderBy(F.desc("top_tokens"), "top").limit(FREQUENT_WORDS).collect()
+    own_classes = max(FREQUENT_WORDS, 2 * int(n_words**0.5))
+    top = top.orderBy(F.desc("top_tokens"), "top").limit(own_classes).collect()
     for _, tokens, suffix in top:
         by_suffix[:, suffix] -= (tokens, 1)
     frequent = np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
@@ -260,27 +301,27 @@ def scored(documents: DataFrame, held_out: Column, states: int = STATES, rounds:
                 seen = np.frombuffer(b"".join(x["counts"] for x in batch.column("parts")[row].as_py()), np.int64)
                 place = np.minimum(np.searchsorted(frequent, vocabulary), max(0, len(frequent) - 1))
                 own = frequent[place] == vocabulary if len(frequent) else np.zeros(len(vocabulary), bool)
-                kind = np.where(own, place, FREQUENT_WORDS + suffixes)
+                kind = np.where(own, place, own_classes + suffixes)
                 within = np.where(own, 0.0, np.log10((seen + 1) / room[suffixes]))
                 first = np.cumsum(lengths) - lengths
                 total = lambda values: np.add.reduceat(values[tokens], first)
                 base = np.log10((seen + 1) / (n_tokens + n_words + 1))
                 lists = [total((seen > 0).astype(np.int64)), total(base), total(within)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(row, 1) for c in kept), packed([kind.astype(np.uint16)[tokens]]), *(pa.array([x]) for x in lists)],
+                    [*(batch.column(c).slice(row, 1) for c in kept), packed([kind.astype(np.int32)[tokens]]), *(pa.array([x]) for x in lists)],
                     [*kept, "classes", "known", "base", "within"],
                 )
 
     parts = counts.where("block IS NOT NULL").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("parts"))
     schema = "doc_ids array<long>, held_out array<boolean>, lengths binary, classes binary, known array<long>, base array<double>, within array<double>"
     texts = saved(blocks.drop("counts").join(parts, "block").mapInArrow(classify, schema), "classes")
-    model = train(texts, FREQUENT_WORDS + SUFFIXES, states, rounds)
+    model = train(texts, own_classes + SUFFIXES, states, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 lengths = _array(batch, "lengths", row, np.int64)
-                likely = log_likelihood(model, _array(batch, "classes", row, np.uint16), lengths) / np.log(10)
+                likely = log_likelihood(model, _array(batch, "classes", row, np.int32), lengths) / np.log(10)
                 doc_ids, held, known, base, within = (batch.column(c)[row].values for c in ("doc_ids", "held_out", "known", "base", "within"))
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids, held, pa.array(lengths), known, base, pa.array(likely + within.to_numpy())],

@@ -13,15 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.workers import ship_package
 from martlens.llm.blocks import Texts, non_space_bytes, text_blocks, words
+from martlens.llm.storage import text_key
 
-#: The model is fitted on at most so many labelled documents, of at most so many lines.
+#: The model is fitted on at most so many labelled documents, of so many bytes together.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_LINES = 200
+TRAINING_BYTES = 1 << 24
+#: In fitting, longer texts count as several chains of so many lines.
+CHAIN_LINES = 200
 
 KINDS = {
     "symbols": b"#*$%&|<>@^~_=+{}[]\\",
@@ -124,24 +127,37 @@ def fit(lines: Lines, labels: np.ndarray, steps: int = 200, penalty: float = 1e-
     return Model(weights[:-1] / scale, float(weights[-1]))
 
 
-def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
+def chains(first: np.ndarray, longest: int = CHAIN_LINES) -> np.ndarray:
+    """Cut runs of lines into ones of at most ``longest``."""
+    pieces = -(-np.diff(first) // longest)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.r_[np.repeat(first[:-1], pieces) + longest * nth, first[-1]]
+
+
+def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, size: int = TRAINING_BYTES) -> Model:
     """Fit on the texts of up to ``limit`` labelled documents; each line has its text's label.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1.  They are chosen by a hash
-    of the id; texts of over 200 lines or 50,000 bytes are passed over.  Without
-    examples of both labels every score is one half.
+    of the id, whatever their length, until they hold ``size`` bytes together;
+    only a text that is larger by itself is never drawn.  Without examples of
+    both labels every score is one half.
     """
     sample = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     # The sample has at most ``limit`` rows, so texts need not be shuffled to meet it.
-    examples = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
-    short = examples.where((F.octet_length("text") <= 50_000) & (F.size(F.split("text", "\n", -1)) <= TRAINING_LINES))
-    chosen = short.select("text", "label").orderBy(F.xxhash64("text"), "text").limit(limit).toArrow()
+    examples = documents.select("doc_id", "text", text_key(F.col("text")).alias("key")).join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
+    # Only sizes are added up, in one task; then the texts that fit are fetched.
+    sizes = examples.select("doc_id", "key", "label", F.octet_length("text").alias("bytes"), F.xxhash64("doc_id").alias("place"))
+    sizes = sizes.where(F.col("bytes") <= size).orderBy("place", "doc_id", "key").limit(limit)
+    before = F.sum("bytes").over(Window.orderBy("place", "doc_id", "key")) - F.col("bytes")
+    drawn = sizes.withColumn("before", before).where(F.col("before") < size).select("doc_id", "key", "place").distinct()
+    chosen = examples.join(F.broadcast(drawn), ["doc_id", "key"]).orderBy("place", "doc_id", "key").select("text", "label").toArrow()
     labels = chosen.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(3 * (len(KINDS) + 3) + 1), 0.0)
     parts = [line_features(b) for b in text_blocks(iter(chosen.select(["text"]).to_batches()))]
     firsts = np.concatenate([np.diff(p.first) for p in parts])
-    lines = Lines(np.concatenate([p.features for p in parts]), np.concatenate([p.lengths for p in parts]), np.r_[0, np.cumsum(firsts)])
+    first = chains(np.r_[0, np.cumsum(firsts)])
+    lines = Lines(np.concatenate([p.features for p in parts]), np.concatenate([p.lengths for p in parts]), first)
     return fit(lines, np.repeat(labels.astype(float), firsts))
 
 

@@ -11,9 +11,13 @@ import json
 import re
 from array import array
 
+from martlens.llm.byte_bpe import tokenizer
+
 #: How byte-level BPE cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_WORDS = 400_000
+#: The pattern backtracks through runs of white space, and fails on those of about a million characters.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,6 +51,7 @@ class Encoder(dict):
         self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
         # Of added tokens that begin at the same place the longest counts.
         self.cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
+        self.ranks = ranks
         self.encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -57,6 +62,8 @@ class Encoder(dict):
         return ids
 
     def packed(self, text: str) -> bytes:
+        if len(text) >= 10_000 and LONG_SPACE.search(text):
+            return array("I", tokenizer(self.ranks).encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from martlens.llm import hmm
 from martlens.llm.hmm import Model, expected_counts, log_likelihood, scored
 
 
@@ -18,7 +20,9 @@ def enumerate_paths(model, classes):
         yield path, p
 
 
-def test_recursions_equal_enumeration():
+@pytest.mark.parametrize("window", [1, 2, 3, 64])
+def test_recursions_equal_enumeration(monkeypatch, window):
+    monkeypatch.setattr(hmm, "WINDOW", window)
     rng = np.random.default_rng(2)
     model = Model(rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1] * 5, 2))
     lengths, classes = np.array([3, 1, 5]), rng.integers(0, 5, 9)
@@ -33,7 +37,7 @@ def test_recursions_equal_enumeration():
                 moves[a, b] += p / total
                 emitted[b, c] += p / total
     got = expected_counts(model, classes, lengths)
-    assert np.allclose(got[1], moves, atol=1e-4) and np.allclose(got[2], emitted, atol=1e-4) and math.isclose(got[0].sum(), 3, rel_tol=1e-5)
+    assert np.allclose(got[1], moves, atol=1e-4) and np.allclose(got[2], emitted, atol=1e-4) and np.allclose(got[0], starts, atol=1e-4)
 
 
 def test_counts_and_held_out_likelihood(docs):

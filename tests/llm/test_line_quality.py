@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from martlens.llm.line_quality import marginals, scored, train
+from martlens.llm.line_quality import chains, marginals, scored, train
 
 
 def test_marginals_equal_enumeration():
@@ -38,6 +38,20 @@ def test_held_out_accuracy(spark, docs):
     assert np.mean([(found[i] >= 0.5) == label for i, _, label in rows[300:]]) > 0.95
 
 
+def test_long_texts_teach_the_model_within_the_size(spark, docs):
+    # Made-up texts, all of hundreds of lines and over 50,000 bytes.
+    good, bad = "some quiet words that follow each other here.\n" * 1200, "$$ ## || BUY !!\n" * 4000
+    rows, labels = [(i, good if i % 2 else bad) for i in range(8)], [(i, i % 2) for i in range(8)]
+    labelled = spark.createDataFrame(labels, "doc_id long, label int")
+    found = {r.doc_id: r.score for r in scored(docs(rows), train(docs(rows), labelled)).collect()}
+    assert all((found[i] > 0.9) == bool(label) and (found[i] < 0.1) != bool(label) for i, label in labels)
+    assert not train(docs(rows), labelled, size=1000).weights.any()
+
+
+def test_chains_cover_all_lines():
+    assert chains(np.array([0, 3, 4, 11]), 3).tolist() == [0, 3, 4, 7, 10, 11]
+
+
 def test_without_labels_and_empty(spark, docs):
     model = train(docs([(1, "a")]), spark.createDataFrame([], "doc_id long, label int"))
     assert [r.score for r in scored(docs([(1, "a")]), model).collect()] == [0.5]

@@ -33,6 +33,15 @@ def test_ids_equal_the_library(tokenizer):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == encode(text), repr(text)
 
 
+def test_very_long_white_space(docs, tokenizer):
+    encode, own = library(tokenizer), Encoder(read_ranks(tokenizer), read_added(tokenizer))
+    texts = [space * 2_000_000 for space in (" ", "\t", "\n")] + ["one" + " \n" * 1_000_000 + " two <|endoftext|>" + "\n" * 50_000 + "x"]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == encode(text)
+    found = packed(docs(list(enumerate(texts))), tokenizer).groupBy("doc_id").sum("length").collect()
+    assert dict(map(tuple, found)) == {i: len(encode(text)) + 1 for i, text in enumerate(texts)}
+
+
 def test_documents_come_back_whole(docs, tokenizer):
     rng, encode = random.Random(8), library(tokenizer)
     rows = [(i, " ".join(rng.choice(["the", "of", "Ñandú", "x9"]) for _ in range(rng.choice([5, 100, 700, 3000])))) for i in range(60)]
