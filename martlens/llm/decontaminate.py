@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.workers import ship_package
-from martlens.llm.blocks import Texts, Words, alphanumeric_bytes, packed, text_blocks, words
+from martlens.llm.blocks import Words, alphanumeric_bytes, packed, text_blocks, words
+from martlens.llm.phrases import BLOCK_BYTES, phrase_blocks
 from martlens.llm.storage import saved, text_key
 
 WINDOW = 10
-QUERY_WORDS = 1_000_000
 
 INDEX_SCHEMA = (
     "row_ids array<long>, doc_ids array<long>, text_keys array<long>, first binary,"
@@ -120,26 +120,6 @@ def occurrences(index: dict[str, np.ndarray], phrases: Words, window: int, slop:
     return live[which], begin, doc, displaced
 
 
-def _query_blocks(phrases: DataFrame, id_col: str, text_col: str, limit: int) -> Iterator[tuple[list, Words]]:
-    """The phrases' words, at most about ``limit`` at a time."""
-    is_word, ids, texts, size = alphanumeric_bytes(), [], [], 0
-
-    def block() -> tuple[list, Words]:
-        data = [t.encode() for t in texts]
-        bounds = np.cumsum([0, *map(len, data)])
-        return list(ids), words(Texts(None, np.frombuffer(b"".join(data), np.uint8), bounds), is_word)
-
-    for item, text in phrases.select(F.col(id_col).cast("string"), F.col(text_col)).toLocalIterator():
-        ids.append(item)
-        texts.append(text or "")
-        size += len(texts[-1]) // 2
-        if size >= limit:
-            yield block()
-            ids, texts, size = [], [], 0
-    if ids:
-        yield block()
-
-
 def search(
     index: DataFrame,
     phrases: DataFrame,
@@ -147,19 +127,20 @@ def search(
     text_col: str = "text",
     window: int = WINDOW,
     slop: int = 0,
-    query_words: int = QUERY_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Every place in the index that holds ``window`` consecutive words of a phrase.
 
     With ``slop`` each word may stand up to that many places off, which finds
     passages with words changed in order, added or left out; ``displacement``
     is the largest shift, 0 for exact matches.  Phrases are sent to the index
-    in blocks of about ``query_words`` words.  Overlapping matches of one phrase in
-    one text are joined; ``start`` and ``end`` count the text's words.
+    in blocks of about ``block_bytes``, and the matches of each are stored before
+    the next.  Overlapping matches of one phrase in one text are joined;
+    ``start`` and ``end`` count the text's words.
     """
     ship_package(index.sparkSession)
     out = None
-    for ids, asked in _query_blocks(phrases, id_col, text_col, query_words):
+    for ids, asked in phrase_blocks(phrases, id_col, text_col, block_bytes):
 
         def find(batches: Iterator[pa.RecordBatch], ids=ids, asked=asked) -> Iterator[pa.RecordBatch]:
             kinds = {"first": np.int32, "terms": np.uint64, "term_starts": np.int32, "positions": np.int32}
@@ -191,7 +172,7 @@ def search(
                     )
 
         lists = index.select("row_ids", "doc_ids", "first", "terms", "term_starts", "positions")
-        found = lists.mapInArrow(find, MATCH_SCHEMA)
+        found = saved(lists.mapInArrow(find, MATCH_SCHEMA), "matches")
         out = found if out is None else out.unionByName(found)
     return index.sparkSession.createDataFrame([], MATCH_SCHEMA) if out is None else out
 

@@ -45,7 +45,7 @@ def test_small_query_blocks_give_the_same_matches(spark, docs):
     rows, items = corpus()
     index, phrases = positional_index(docs(rows)), spark.createDataFrame(items, "item_id long, text string")
     want = sorted(map(repr, search(index, phrases).collect()))
-    assert want and sorted(map(repr, search(index, phrases, query_words=20).collect())) == want
+    assert want and sorted(map(repr, search(index, phrases, block_bytes=60).collect())) == want
 
 
 def test_proximity_allows_words_out_of_place(spark, docs):
