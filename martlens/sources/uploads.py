@@ -250,6 +250,10 @@ class _Raw(str):
     """A JSON number kept as written."""
 
 
+#: Parsed cells leave a worker in frames of at most so many.
+CELLS_AT_ONCE = 50_000
+
+
 def _cells_per_file(files: DataFrame, parser, schema: StructType, json_shape: bool = False) -> DataFrame:
     import pandas as pd
 
@@ -257,15 +261,16 @@ def _cells_per_file(files: DataFrame, parser, schema: StructType, json_shape: bo
 
     def run(batches):
         for pdf in batches:
-            out = []
             for fid, content in zip(pdf["file_id"], pdf["content"]):
                 raw = bytes(content) if content is not None else b""
                 try:
                     cells = parser(raw)
                 except (csv.Error, RecursionError):
                     cells = []  # a malformed or too deeply nested file has no rows
-                out += [(int(fid), *cell) for cell in cells]
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                # Frames are small whatever the number and size of the files.
+                for start in range(0, len(cells), CELLS_AT_ONCE):
+                    rows = [(int(fid), *cell) for cell in cells[start : start + CELLS_AT_ONCE]]
+                    yield pd.DataFrame(rows, columns=schema.fieldNames())
 
     return files.select("file_id", "content").mapInPandas(run, schema)
 

@@ -114,3 +114,12 @@ def test_upload_report_holds_every_profile(spark, tmp_path):
     assert sorted(m["total"] for m in report["financial"]) == [5.0, 11.0]
     assert [(v["value"], v["count"]) for v in report["text"][0]["top_values"]] == [("x", 2), ("y", 1)]
     assert [c["value"] for c in report["preview"][1]["cells"]] == ["y", "N/A", "6"]
+
+
+def test_pairs_of_huge_baskets_are_made_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRED_AT_ONCE", 3)
+    held = {f"T{n}": [f"P{i:02d}" for i in range(n)] for n in (1, 2, 3, 4, 7, 20)}
+    lines = [(t, p) for t, items in held.items() for p in items + items[:2]]
+    found = baskets.pair_counts(spark.createDataFrame(lines, "transaction_id string, product_id string")).collect()
+    want = Counter(pair for items in held.values() for pair in itertools.combinations(items, 2))
+    assert {(r.product_1, r.product_2): r.frequency for r in found} == want and len(found) == len(want)
