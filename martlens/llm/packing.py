@@ -74,7 +74,7 @@ def plan(histogram: np.ndarray) -> np.ndarray:
         return np.zeros((0, 4), np.int64)
     used = patterns(len(histogram) - 1)
     counts = fitted_counts(np.r_[0, histogram[1:-1], 0], used)
-    plans = [_plan(histogram, used, (counts * share).astype(np.int64)) for share in (1, 0.75, 0.5, 0.25)]
+    plans = [_plan(histogram, used, (counts * share).astype(np.int64)) for share in (1, 0.75, 0.5, 0.02)]
     return min(plans, key=lambda slots: (slots[:, 1] + slots[:, 2]).max())
 
 
