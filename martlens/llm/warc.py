@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,12 +45,17 @@ def write_archives(pages: DataFrame, path: str, captures_per_file: int = CAPTURE
     The payload is the html in UTF-8, empty for null.  Of pages with equal
     payloads of at least 100 bytes the one with the smallest id is a response,
     the others are revisits.  Line breaks in a URL are percent-encoded.
+
+    An archive holds about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    of compressed pages, however large single pages are, and at most
+    ``captures_per_file`` of them.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     page = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     repeated = page.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
     repeated = saved(repeated.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
-    joined = page.join(repeated, "digest", "left").withColumns({k: F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")) for k in ("id", "id2", "id3")})
+    # Ids are drawn after the shuffle, so that a task run again reads the same rows.
+    joined = page.join(repeated, "digest", "left").hint("rebalance", "page_id").withColumns({k: F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")) for k in ("id", "id2", "id3")})
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     common = {"WARC-Target-URI": uri, "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")}
@@ -74,17 +81,24 @@ def write_archives(pages: DataFrame, path: str, captures_per_file: int = CAPTURE
     joined.select(capture.alias("value")).write.options(**options).text(path)
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers, with lower-case names, and block of each record; one cut short ends the archive."""
-    at = 0
-    while (start := archive.find(b"WARC/", at)) >= 0 and (end := archive.find(b"\r\n\r\n", start)) >= 0:
-        lines = archive[start:end].decode("utf-8", "replace").split(BREAK)[1:]
-        headers = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
-        length = headers.get("content-length", "")
-        at = end + 4 + (int(length) if length.isdecimal() else 0)
-        if at > len(archive):
-            return
-        yield headers, archive[end + 4 : at]
+    try:
+        while line := archive.readline():
+            if b"WARC/" not in line:
+                continue
+            headers = {}
+            while (line := archive.readline()).strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers[name.strip().lower()] = value.strip()
+            length = headers.get("content-length", "")
+            length = int(length) if length.isdecimal() else 0
+            block = archive.read(length)
+            if not line or len(block) < length:
+                return
+            yield headers, block
+    except EOFError:  # the compressed data end too early
+        return
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -116,8 +130,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         types = [pa.string()] * 6 + [pa.binary(), pa.int64(), pa.string()]
         for batch in batches:
             for content in batch.column(0):
-                archive = content.as_py()
-                archive = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
+                archive = io.BytesIO(content.as_buffer())
+                if archive.getbuffer()[:2] == b"\x1f\x8b":  # unpacked record by record
+                    archive = io.BufferedReader(gzip.GzipFile(fileobj=archive), 1 << 20)
                 rows, size = [], 0
                 for headers, block in records(archive):
                     rows.append(row(headers, block))
@@ -135,8 +150,10 @@ def captures(found: DataFrame) -> DataFrame:
     """One row for each response or revisit, with its ``request`` and ``metadata`` nested.
 
     What is missing is null; records without a response are left out.
-    ``metadata`` holds the fields as a map.
+    ``metadata`` holds the fields as a map.  The records are stored once in the
+    shared folder, so archives are unpacked once for all three kinds.
     """
+    found = saved(found, "records")
     main = found.where(F.col("record_type").isin("response", "revisit"))
     other = found.where("concurrent_to IS NOT NULL")
     request = other.where("record_type = 'request'").select(F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id").alias("id"), "http_header").alias("request"))

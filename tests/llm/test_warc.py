@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import io
 
 from martlens.llm.warc import captures, read_archives, records, write_archives
 
@@ -50,4 +51,25 @@ def test_foreign_archives(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert captures(read_archives(spark, str(tmp_path / "none"))).count() == 0
-    assert list(records(b"no archive")) == []
+    assert list(records(io.BytesIO(b"no archive"))) == []
+
+
+def test_cut_archives_keep_whole_records():
+    whole = b"".join(b"WARC/1.1\r\nContent-Length: 4\r\n\r\n%04d\r\n\r\n" % i for i in range(3))
+    for end in range(len(whole)):
+        got = [block for _, block in records(io.BytesIO(whole[:end]))]
+        assert got == [b"%04d" % i for i in range(3) if end >= (i + 1) * len(whole) // 3 - 4]
+    packed = gzip.compress(whole)
+    assert len(list(records(gzip.GzipFile(fileobj=io.BytesIO(packed))))) == 3
+    assert len(list(records(gzip.GzipFile(fileobj=io.BytesIO(packed[:-9]))))) <= 3
+
+
+def test_archives_of_large_pages_stay_small(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        pages = spark.range(80).selectExpr("id AS page_id", "'u' AS url", "array_join(transform(sequence(1, 3000), i -> sha2(string(id * 3000 + i), 256)), '') AS html")
+        write_archives(pages.coalesce(1), str(tmp_path / "large"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes = [len(gzip.decompress(f.read_bytes())) for f in (tmp_path / "large").glob("*.gz")]
+    assert sum(sizes) > 80 * 192_000 and max(sizes) < 6_000_000
