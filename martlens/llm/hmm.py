@@ -158,12 +158,17 @@ def _carried(model: Model, operators: np.ndarray, windows: np.ndarray) -> tuple[
     return before, after
 
 
+def _active(sizes: np.ndarray, steps: int) -> np.ndarray:
+    """How many of the falling ``sizes`` reach each step."""
+    return np.searchsorted(-sizes, -np.arange(steps), "left")
+
+
 def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, moves and emissions of whole texts.
 
-    Texts are gone through in windows, all at once.  A first pass finds how
-    each window turns the message that enters it, whatever that is; so the
-    messages at its ends are those of the whole text.
+    Texts are gone through in windows, all at once.  In texts of several
+    windows, a first pass finds how each turns the message that enters it,
+    whatever that is; so the messages at its ends are those of the whole text.
     """
     k, n_classes = model.emit.shape
     first = np.cumsum(lengths) - lengths
@@ -172,41 +177,41 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> t
     size = np.minimum(WINDOW, np.repeat(first + lengths, pieces) - begin)
     order = np.argsort(-size, kind="stable")
     begin, size = begin[order], size[order]
-    active = np.searchsorted(-size, -np.arange(WINDOW), "left")
     steps = int(size.max(initial=0))
-    emit = model.emit.T[classes].astype(np.float32)
-    move = model.move.astype(np.float32)
-
-    operators = np.tile(np.eye(k, dtype=np.float32), (len(begin), 1, 1))
-    if (pieces > 1).any():
-        for t in range(steps):
-            now = (operators[: active[t]].reshape(-1, k) @ move).reshape(-1, k, k) * emit[begin[: active[t]] + t][:, None]
-            operators[: active[t]] = now / now.sum(axis=(1, 2), keepdims=True)
+    active = _active(size, steps)
+    # Each step's tokens stand side by side, and each state's numbers in one row.
+    ends = np.cumsum(active)
+    parts = [slice(end - n, end) for end, n in zip(ends, active)]
+    classes = classes[np.concatenate([begin[:n] + t for t, n in enumerate(active)])]
+    emit, move = model.emit.astype(np.float32).take(classes, axis=1), model.move.astype(np.float32)
+
+    joined = np.flatnonzero(np.repeat(pieces > 1, pieces)[order])
+    operators = np.tile(np.eye(k, dtype=np.float32)[:, :, None], len(joined))
+    for t, n in enumerate(_active(size[joined], steps if len(joined) else 0)):
+        now = (move.T @ operators[:, :, :n]) * emit[:, parts[t]].take(joined[:n], axis=1)
+        operators[:, :, :n] = now / now.reshape(k * k, n).sum(axis=0)
     in_text = np.argsort(order, kind="stable")
-    before, after = (x[order] for x in _carried(model, operators[in_text], pieces))
-
-    ahead, state = np.empty((len(classes), k), np.float32), before
-    for t in range(steps):
-        at = begin[: active[t]] + t
-        now = (state[: active[t]] @ move) * emit[at]
-        state = now / now.sum(axis=1, keepdims=True)
-        ahead[at] = state
+    every = np.zeros((len(order), k, k), np.float32)
+    every[joined] = operators.transpose(2, 0, 1)
+    before, after = (np.ascontiguousarray(x[order].T) for x in _carried(model, every[in_text], pieces))
+
+    ahead, state = np.empty_like(emit), before
+    for n, part in zip(active, parts):
+        now = (move.T @ state[:, :n]) * emit[:, part]
+        state = ahead[:, part] = now / now.sum(axis=0)
     moves, back, both = np.zeros((k, k)), after, ahead.copy()
     for t in range(steps - 1, -1, -1):
-        n = active[t]
-        at, last = begin[:n] + t, back[:n]
-        joint = ahead[at] * last
-        joint /= joint.sum(axis=1, keepdims=True)
-        both[at] = joint
-        following = emit[at] * last
-        previous = ahead[at - 1] if t else before
-        weight = 1 / np.einsum("ij,ij->i", previous @ move, following)
-        moves += (previous * weight[:, None]).T @ following * model.move
-        back[:n] = following @ move.T
-        back[:n] /= back[:n].sum(axis=1, keepdims=True)
-    begins = model.start * back[in_text][np.cumsum(pieces) - pieces]
-    starts = (begins / begins.sum(axis=1, keepdims=True)).sum(axis=0)
-    emitted = np.stack([np.bincount(classes, both[:, j], n_classes) for j in range(k)])
+        n, part = active[t], parts[t]
+        both[:, part] *= back[:, :n]
+        following = emit[:, part] * back[:, :n]
+        previous = ahead[:, parts[t - 1]][:, :n] if t else before
+        now = move @ following
+        moves += (previous / (previous * now).sum(axis=0)) @ following.T * model.move
+        back[:, :n] = now / now.sum(axis=0)
+    both /= both.sum(axis=0)
+    begins = model.start[:, None] * back[:, in_text[np.cumsum(pieces) - pieces]]
+    starts = (begins / begins.sum(axis=0)).sum(axis=1)
+    emitted = np.stack([np.bincount(classes, row, n_classes) for row in both])
     return starts, moves, emitted
 
 
@@ -214,15 +219,11 @@ def log_likelihood(model: Model, classes: np.ndarray, lengths: np.ndarray) -> np
     """Natural log of the probability of each text's classes, by the scaled forward recursion."""
     order = np.argsort(-lengths, kind="stable")
     first = (np.cumsum(lengths) - lengths)[order]
-    steps = int(lengths.max(initial=0))
-    active = np.searchsorted(-lengths[order], -np.arange(steps), "left")
-    emit = np.ascontiguousarray(model.emit.T)
-    total, state = np.zeros(len(lengths)), np.tile(model.start, (len(lengths), 1))
-    for t in range(steps):
-        n = active[t]
-        now = (state[:n] @ model.move) * emit[classes[first[:n] + t]]
-        scale = now.sum(axis=1)
-        state = now / scale[:, None]
+    total, state = np.zeros(len(lengths)), np.tile(model.start[:, None], len(lengths))
+    for t, n in enumerate(_active(lengths[order], int(lengths.max(initial=0)))):
+        now = (model.move.T @ state[:, :n]) * model.emit.take(classes.take(first[:n] + t), axis=1)
+        scale = now.sum(axis=0)
+        state = now / scale
         total[:n] += np.log(scale)
     out = np.empty(len(lengths))
     out[order] = total
