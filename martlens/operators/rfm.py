@@ -2,14 +2,15 @@
 scores, named segments and a per-segment summary.
 
 Quintile edges are exact, linearly interpolated percentiles computed with a
-distributed order-statistics pass (see ``exact_percentiles``); the
-frequency score uses a global rank computed range partition by range
-partition.  Neither step gathers all buyers into one task.
+distributed order-statistics pass (see ``exact_percentiles``).  The frequency
+score follows the order by (Frequency, customer_id), of which only the four
+buyers where it rises are looked up.  Neither step gathers all buyers into one
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.columns import first_match
@@ -40,6 +41,34 @@ def _edges_below(value: Column, edges: Column) -> Column:
     return F.size(F.filter(edges, lambda e: e < value))
 
 
+def _frequency_edges(metrics: DataFrame) -> DataFrame:
+    """One row with ``_f_edges``: the buyers (Frequency, customer_id) after whom
+    the frequency score rises, at every fifth of the order by both.
+
+    Counts by frequency tell which frequencies hold these places; only buyers
+    of those, four at most, are sorted by id.
+    """
+    # Few rows: distinct frequencies grow with the square root of all lines at most.
+    in_order = Window.orderBy("Frequency")
+    counts = metrics.groupBy("Frequency").agg(F.count(F.lit(1)).alias("_size"))
+    placed = counts.select(
+        "*", (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"), (F.sum("_size").over(Window.partitionBy()) - 1).alias("_last")
+    )
+    places = F.array(*(F.expr(f"{k} * _last div 5 - _before") for k in range(1, 5)))
+    held = placed.select("Frequency", "_size", F.filter(places, lambda at: (at >= 0) & (at < F.col("_size"))).alias("_places"))
+    places, before = [], 0
+    held = held.where(F.size("_places") > 0).orderBy("Frequency").collect()
+    for row in held:
+        places += [before + at + 1 for at in row["_places"]]
+        before += row["_size"]
+    tied = metrics.where(F.col("Frequency").isin([row["Frequency"] for row in held])).select("Frequency", "customer_id")
+    ranked = global_row_number(tied, ["Frequency", "customer_id"], out_col="_r")
+    # With few buyers, one can stand at several of the places.
+    here = F.filter(F.array(*map(F.lit, places)).cast("array<bigint>"), lambda at: at == F.col("_r"))
+    edges = ranked.select("Frequency", "customer_id", F.explode(here))
+    return edges.agg(F.collect_list(F.struct("Frequency", "customer_id")).alias("_f_edges"))
+
+
 def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 100_000) -> DataFrame:
     """Scores 1-5: R and M count the quintile edges strictly below the value
     (coinciding edges never fail), F comes from the rank by (Frequency,
@@ -64,20 +93,13 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False, accuracy: int = 10
             F.max(F.when(F.col("column_name") == "R", F.col("edges"))).alias("_r_edges"),
             F.max(F.when(F.col("column_name") == "M", F.col("edges"))).alias("_m_edges"),
         )
-    n = metrics.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = global_row_number(
-        metrics, [F.col("Frequency").asc(), F.col("customer_id").asc()], out_col="_r"
-    )
-    one_row = edges.crossJoin(n)
-    scored = ranked.crossJoin(F.broadcast(one_row))
+    scored = metrics.crossJoin(F.broadcast(edges.crossJoin(_frequency_edges(metrics))))
     recency = F.col("Recency")
     r_score = F.when(recency.isNull(), F.lit(None)).otherwise(
         5 - _edges_below(recency.cast("double"), F.col("_r_edges"))
     )
     m_score = 1 + _edges_below(F.col("Monetary").cast("double"), F.col("_m_edges"))
-    f_score = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(
-        F.greatest(F.lit(1).cast("bigint"), F.expr("(5 * (_r - 1) + _n - 2) div (_n - 1)"))
-    )
+    f_score = 1 + _edges_below(F.struct("Frequency", "customer_id"), F.col("_f_edges"))
     out = scored.select(
         "customer_id",
         r_score.cast("int").alias("R_Score"),

@@ -128,3 +128,12 @@ def test_executive_kpis_equal_parts(spark, sf001):
     for part in (datasets.revenue_kpis, datasets.loyalty_kpis, datasets.operational_kpis):
         for k, v in part(spark, sf001).first().asDict().items():
             assert sheet[k] == (pytest.approx(v) if isinstance(v, float) else v)
+
+
+def test_frequency_scores_follow_the_order_of_buyers(spark):
+    for n in (0, 1, 2, 4, 7, 60):
+        buyers = [(None if i == 3 else f"c{i * 37 % 101:03}", 1 + i * i % 3) for i in range(n)]
+        metrics = spark.createDataFrame([(c, 1, f, 1) for c, f in buyers], "customer_id string, Recency int, Frequency long, Monetary long")
+        ranked = sorted(buyers, key=lambda b: (b[1], b[0] or ""))
+        want = {c: max(1, -(-5 * i // (n - 1))) if n > 1 else 1 for i, (c, _) in enumerate(ranked)}
+        assert {r.customer_id: r.F_Score for r in rfm.rfm_scores(metrics).collect()} == want
