@@ -17,3 +17,18 @@ def test_same_rows_sees_order_as_equal_and_any_change(spark):
     assert same_rows(table(rows), table(rows[::-1]).repartition(3))
     for other in (rows[:3], [*rows[:3], rows[0]], [(None, "a", 1), ("a", None, 2), *rows[2:]], [*rows[:3], ("b", None, 3)]):
         assert not same_rows(table(rows), table(other))
+
+
+def test_factorisation_frees_its_shuffles_in_every_iteration(spark, monkeypatch):
+    given = {}
+
+    class Fit:
+        def __init__(self, **settings):
+            given.update(settings)
+
+        def fit(self, train):
+            return None
+
+    monkeypatch.setattr(ml, "ALS", Fit)
+    ml.als_train(spark.range(1))
+    assert given["checkpointInterval"] == 1 and (given["rank"], given["maxIter"], given["regParam"]) == (50, 20, 0.1)
