@@ -32,3 +32,14 @@ def test_factorisation_frees_its_shuffles_in_every_iteration(spark, monkeypatch)
     monkeypatch.setattr(ml, "ALS", Fit)
     ml.als_train(spark.range(1))
     assert given["checkpointInterval"] == 1 and (given["rank"], given["maxIter"], given["regParam"]) == (50, 20, 0.1)
+
+
+def test_hybrid_scores_shuffle_lists_and_not_every_neighbour(spark):
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    cf = table([("a", "p3", 0.5)], "customer_id string, product_id string, predicted_rating float")
+    near = table([("p1", "p2", 0.9), ("p1", "p3", 0.8)], "product_id string, similar_product_id string, score double")
+    found = recommend.recommend_hybrid(cf, near, table([("a", "p1"), ("a", "p1")], "customer_id string, product_id string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, product_id", plan)) == 1  # the history's own count
+    rows = [(r.product_id, pytest.approx(r.score), r["rank"]) for r in found.orderBy("rank").collect()]
+    assert rows == [("p3", 0.7 * 0.5 + 0.3 * 1.6, 1), ("p2", 0.3 * 1.8, 2)]
