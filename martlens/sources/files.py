@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martlens.functions.fingerprints import same_rows
+
 FORMATS = ("csv", "json", "parquet")
 BOM = "﻿"
 
@@ -32,7 +34,6 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-
 def normalize_format(fmt: str) -> str:
     """Lower-cased format name; ``ValueError`` when it is not supported."""
     name = (fmt or "").strip().lower()
@@ -115,8 +116,8 @@ def published(spark: SparkSession, out_dir: str, table: str) -> str:
 
 def round_trip(spark: SparkSession, tables: dict[str, tuple[DataFrame, StructType]], folder: str, fmt: str) -> DataFrame:
     """Write each table in ``fmt`` into ``folder/<name>``, read it back with
-    its declared schema and report whether the rows survive as a multiset.
-    For CSV an empty string may come back as null."""
+    its declared schema and report whether the rows survive as a multiset, by
+    fingerprints, so no row is moved for it.  For CSV an empty string may come back as null."""
     name = normalize_format(fmt)
     from pyspark.sql import functions as F
     from pyspark.sql.types import StringType
@@ -139,6 +140,6 @@ def round_trip(spark: SparkSession, tables: dict[str, tuple[DataFrame, StructTyp
                 )
             left, right = blank_to_null(df), blank_to_null(back)
         written, read = df.count(), back.count()
-        same = written == read and left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+        same = written == read and same_rows(left, right)
         rows.append((table, written, read, same))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, identical boolean")

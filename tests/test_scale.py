@@ -34,6 +34,14 @@ def test_factorisation_frees_its_shuffles_in_every_iteration(spark, monkeypatch)
     assert given["checkpointInterval"] == 1 and (given["rank"], given["maxIter"], given["regParam"]) == (50, 20, 0.1)
 
 
+def test_round_trip_compares_without_shuffling_rows(spark, tmp_path, monkeypatch):
+    df = spark.range(50).select("id", F.col("id").cast("string").alias("name"))
+    monkeypatch.setattr(type(df), "exceptAll", lambda *a: pytest.fail("shuffles all rows"))
+    for fmt in files.FORMATS:
+        row = files.round_trip(spark, {"t": (df, df.schema)}, str(tmp_path / fmt), fmt).first()
+        assert tuple(row) == ("t", 50, 50, True)
+
+
 def test_hybrid_scores_shuffle_lists_and_not_every_neighbour(spark):
     table = lambda rows, schema: spark.createDataFrame(rows, schema)
     cf = table([("a", "p3", 0.5)], "customer_id string, product_id string, predicted_rating float")
