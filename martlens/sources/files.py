@@ -34,6 +34,10 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: A CSV file whose values may have line breaks is read by one task, so larger tables get more files.
+CSV_ROWS = 1_000_000
+
+
 def normalize_format(fmt: str) -> str:
     """Lower-cased format name; ``ValueError`` when it is not supported."""
     name = (fmt or "").strip().lower()
@@ -70,7 +74,7 @@ def sink(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if name == "csv":
-        writer.options(**_CSV_OPTIONS).csv(path)
+        writer.options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS).csv(path)
     elif name == "json":
         writer.options(**_TEXT_OPTIONS).json(path)
     else:

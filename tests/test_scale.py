@@ -42,6 +42,12 @@ def test_round_trip_compares_without_shuffling_rows(spark, tmp_path, monkeypatch
         assert tuple(row) == ("t", 50, 50, True)
 
 
+def test_a_large_csv_table_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_ROWS", 10)
+    files.sink(spark.range(35).coalesce(1), str(tmp_path / "t"), "csv")
+    assert len(list((tmp_path / "t").glob("part-*"))) == 4
+
+
 def test_hybrid_scores_shuffle_lists_and_not_every_neighbour(spark):
     table = lambda rows, schema: spark.createDataFrame(rows, schema)
     cf = table([("a", "p3", 0.5)], "customer_id string, product_id string, predicted_rating float")
