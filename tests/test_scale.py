@@ -48,6 +48,22 @@ def test_a_large_csv_table_is_read_by_several_tasks(spark, tmp_path, monkeypatch
     assert len(list((tmp_path / "t").glob("part-*"))) == 4
 
 
+def test_lifetime_value_looks_at_each_moment_once(spark, monkeypatch):
+    customers = spark.range(40).select(F.concat(F.lit("C"), "id").alias("customer_id"), F.lit(30).alias("age"))
+    days = F.explode(F.array(*(F.lit(x) for x in (20, 120, 200)))).alias("_days")
+    lines = customers.select("customer_id", days).select(
+        "customer_id",
+        F.lit("P").alias("product_id"),
+        F.lit("c").alias("category"),
+        F.lit(5).cast("bigint").alias("line_value"),
+        (F.lit(dt.datetime(2026, 7, 1)).cast("timestamp_ntz") - F.make_interval(days="_days")).alias("timestamp"),
+    )
+    seen, known = [], lifetime.value_features
+    monkeypatch.setattr(lifetime, "value_features", lambda c, l, at, days: seen.append(at) or known(c, l, at, days))
+    assert lifetime.lifetime_value(customers, lines).count() == 40
+    assert len(seen) == len(set(seen)) == 3
+
+
 def test_hybrid_scores_shuffle_lists_and_not_every_neighbour(spark):
     table = lambda rows, schema: spark.createDataFrame(rows, schema)
     cf = table([("a", "p3", 0.5)], "customer_id string, product_id string, predicted_rating float")
