@@ -39,6 +39,14 @@ def test_association_rules_equal_brute_force(spark):
     assert baskets.association_rules(lines.limit(0)).isEmpty()
 
 
+def test_frequent_sets_grow_only_where_baskets_hold_them(spark):
+    sold = ["abcde"] * 3 + ["abf", "fg", "cdg", "g"]
+    items = spark.createDataFrame([(str(i), p) for i, basket in enumerate(sold) for p in basket], "transaction_id string, product_id string")
+    counts = Counter(s for b in sold for k in range(1, len(b) + 1) for s in itertools.combinations(b, k))
+    found = baskets.frequent_sets(items, 3).collect()
+    assert {tuple(r["items"]): r.baskets for r in found} == {s: n for s, n in counts.items() if n >= 3} and len(found) == 32
+
+
 def test_forecast_sees_only_the_past(spark, small):
     customers, lines = datasets._customers_clean(spark, small), datasets._lines(spark, small)
     found = lifetime.lifetime_value(customers, lines)
