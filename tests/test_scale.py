@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlens.functions.fingerprints import same_rows
-from martlens.operators import lifetime, ml, recommend
+from martlens.operators import lifetime, ml, recommend, similarity
 from martlens.sources import files
 
 
@@ -73,3 +73,13 @@ def test_hybrid_scores_shuffle_lists_and_not_every_neighbour(spark):
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, product_id", plan)) == 1  # the history's own count
     rows = [(r.product_id, pytest.approx(r.score), r["rank"]) for r in found.orderBy("rank").collect()]
     assert rows == [("p3", 0.7 * 0.5 + 0.3 * 1.6, 1), ("p2", 0.3 * 1.8, 2)]
+
+
+def test_crowded_directions_are_compared_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TARGETS_AT_ONCE", 50)
+    same = spark.range(600).select(
+        F.format_string("P%03d", "id").alias("product_id"), F.lit(5).alias("price"), F.lit(2).alias("popularity_score"), F.lit(1).alias("category_popularity")
+    )
+    vectors = similarity._in_cells(same).checkpoint()
+    pairs = similarity.cosine_candidates(vectors, vectors, 10).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in pairs) == 600 * 11 - 11 and max(r["count"] for r in pairs) < 600 * 11 / 2
