@@ -36,6 +36,8 @@ _CSV_OPTIONS = {
 
 #: A CSV file whose values may have line breaks is read by one task, so larger tables get more files.
 CSV_ROWS = 1_000_000
+#: So is a compressed JSON Lines file.
+GZIP_ROWS = 1_000_000
 
 
 def normalize_format(fmt: str) -> str:
@@ -62,9 +64,10 @@ def scan(spark: SparkSession, path: str, fmt: str, schema: StructType | None = N
     return reader.parquet(path)
 
 
-def sink(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_by: list[str] | None = None, bom: bool = False) -> None:
+def sink(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_by: list[str] | None = None, bom: bool = False, gzip: bool = False) -> None:
     """Write ``df`` to ``path`` in ``fmt``.  ``bom`` starts every CSV part
-    file with a UTF-8 byte-order mark (in front of the header line)."""
+    file with a UTF-8 byte-order mark (in front of the header line).  ``gzip``
+    compresses JSON Lines, which repeat every column name in every row."""
     name = normalize_format(fmt)
     out = df
     if name == "csv" and bom and df.columns:
@@ -76,7 +79,8 @@ def sink(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_
     if name == "csv":
         writer.options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS).csv(path)
     elif name == "json":
-        writer.options(**_TEXT_OPTIONS).json(path)
+        packed = {"compression": "gzip", "maxRecordsPerFile": GZIP_ROWS} if gzip else {}
+        writer.options(**_TEXT_OPTIONS, **packed).json(path)
     else:
         writer.parquet(path)
 
@@ -129,7 +133,7 @@ def round_trip(spark: SparkSession, tables: dict[str, tuple[DataFrame, StructTyp
     rows = []
     for table, (df, schema) in tables.items():
         path = f"{folder.rstrip('/')}/{table}"
-        sink(df, path, name, bom=(name == "csv"))
+        sink(df, path, name, bom=(name == "csv"), gzip=True)
         back = scan(spark, path, name, schema)
         left, right = df, back
         if name == "csv":

@@ -75,6 +75,14 @@ def test_hybrid_scores_shuffle_lists_and_not_every_neighbour(spark):
     assert rows == [("p3", 0.7 * 0.5 + 0.3 * 1.6, 1), ("p2", 0.3 * 1.8, 2)]
 
 
+def test_a_compressed_json_table_is_small_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "GZIP_ROWS", 1_000)
+    df = spark.range(3_500).select("id", F.lit("same").alias("a_long_column_name")).coalesce(1)
+    assert files.round_trip(spark, {"t": (df, df.schema)}, str(tmp_path), "json").first()["identical"]
+    parts = list((tmp_path / "t").glob("part-*"))
+    assert len(parts) == 4 and sum(p.stat().st_size for p in parts) < 3_500 * 10
+
+
 def test_crowded_directions_are_compared_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "TARGETS_AT_ONCE", 50)
     same = spark.range(600).select(
