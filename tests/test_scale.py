@@ -83,6 +83,15 @@ def test_a_compressed_json_table_is_small_and_read_by_several_tasks(spark, tmp_p
     assert len(parts) == 4 and sum(p.stat().st_size for p in parts) < 3_500 * 10
 
 
+def test_price_neighbours_are_found_without_sorting_pairs(spark):
+    items = spark.range(40).select(F.format_string("P%02d", "id").alias("product_id"), F.lit("c").alias("category"), (100 + F.col("id") % 7).alias("price"))
+    found = similarity.similar_by_price_band(items, 0.5, 2.0, 5)
+    assert not re.search(r"\], \[product_id#\d+\], \[", found._jdf.queryExecution().optimizedPlan().toString())
+    prices = {r.product_id: r.price for r in items.collect()}
+    want = {(p, i): q for p in prices for i, (_, q) in enumerate(sorted((abs(prices[q] - prices[p]), q) for q in prices if q != p)[:5], 1)}
+    assert {(r.product_id, r["rank"]): r.similar_product_id for r in found.collect()} == want
+
+
 def test_crowded_directions_are_compared_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "TARGETS_AT_ONCE", 50)
     same = spark.range(600).select(
