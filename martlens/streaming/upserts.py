@@ -40,6 +40,8 @@ def _newest(spark: SparkSession, table: str, keys: list[str], before: int | None
         return None, 0
     rows = spark.read.parquet(*paths)
     others = [c for c in rows.columns if c not in keys]
+    if len(paths) == 1:  # a batch or snapshot has each key once
+        return rows.select(*keys, *others), len(changes)
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "_epoch").alias("_row"))
     return newest.select(*keys, "_row.*"), len(changes)
 

@@ -1,7 +1,9 @@
 """Steps whose disk, memory or shuffles must not grow faster than the tables."""
 
 import datetime as dt
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from martlens.functions.fingerprints import same_rows
 from martlens.operators import lifetime, ml, recommend, similarity
 from martlens.sources import files
+from martlens.streaming import jobs
 
 
 def test_same_rows_sees_order_as_equal_and_any_change(spark):
@@ -100,3 +103,17 @@ def test_crowded_directions_are_compared_in_several_tasks(spark, monkeypatch):
     vectors = similarity._in_cells(same).checkpoint()
     pairs = similarity.cosine_candidates(vectors, vectors, 10).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in pairs) == 600 * 11 - 11 and max(r["count"] for r in pairs) < 600 * 11 / 2
+
+
+def test_windows_count_each_customer_once(spark):
+    rng = random.Random(5)
+    keys = {(dt.date(2026, 3, rng.randrange(1, 29)), rng.choice("pq"), rng.choice("abcde")) for _ in range(90)}
+    daily = spark.createDataFrame([(*k, 1, 2) for k in keys], "day date, product_id string, customer_id string, units bigint, revenue bigint")
+    ranked = jobs._ranked_windows(daily, 7, 5)
+    assert "distinct" not in ranked._jdf.queryExecution().analyzed().toString()  # which would need a row for each window and customer
+    want = defaultdict(set)
+    for day, product, customer in keys:
+        for back in range(7):
+            want[day - dt.timedelta(back), product].add((day, customer))
+    got = {(r.window_start.date(), r.product_id): (r.units, r.revenue, r.customer_count) for r in ranked.collect()}
+    assert got == {k: (len(v), 2 * len(v), len({c for _, c in v})) for k, v in want.items()}
