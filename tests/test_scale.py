@@ -117,3 +117,15 @@ def test_windows_count_each_customer_once(spark):
             want[day - dt.timedelta(back), product].add((day, customer))
     got = {(r.window_start.date(), r.product_id): (r.units, r.revenue, r.customer_count) for r in ranked.collect()}
     assert got == {k: (len(v), 2 * len(v), len({c for _, c in v})) for k, v in want.items()}
+
+
+def test_a_customer_with_most_lines_is_one_row_when_buyers_are_looked_up(spark):
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    customers = table([("a",), ("b",)], "customer_id string")
+    products = table([("p1", "x", 1, "c"), ("p2", "y", 1, "d")], "product_id string, product_name string, price bigint, category string")
+    lines = table([("a", "p1", "c"), *[("a", "p2", "D ")] * 500, ("unknown", "p1", "c")], "customer_id string, product_id string, category string")
+    found = recommend.light_app_recommendations(customers, products, lines)
+    above = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")
+    assert len(above) == 2 and "Aggregate" not in above[0]  # which would count lines after joining them
+    rows = {(r.customer_id, r["rank"], r.product_id, r.source) for r in found.collect()}
+    assert rows == {("a", 1, "p2", "favorite_category"), ("b", 1, "p2", "popular"), ("b", 2, "p1", "popular")}
